@@ -22,6 +22,24 @@ def _col(c) -> Column:
 _DECIMAL = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+))\s*$"
 
 
+def coordinate_from_pieces(pieces, invalid: str = "nan") -> Column:
+    """:func:`parse_coordinate` given the text already split on ``°``."""
+    pieces = _col(pieces)
+    rest = F.get(pieces, 1)
+    degrees = F.regexp_extract(F.get(pieces, 0), _DECIMAL, 1).try_cast("float")
+    minutes = F.regexp_extract(rest, r"^[0-9.]+", 0).try_cast("float")
+    # The quotient is rounded back to FLOAT before the FLOAT addition, so
+    # the result is bit-identical to single-precision arithmetic.
+    value = degrees + (minutes / F.lit(60.0)).cast("float")
+    signed = F.when(F.substring(rest, -1, 1).isin("S", "W"), -value).otherwise(value)
+    fallback = F.lit(float("nan") if invalid == "nan" else None).cast("float")
+    return F.coalesce(signed, fallback)
+
+
+def coordinate_pieces(c) -> Column:
+    return F.split(_col(c), "°", -1)
+
+
 def parse_coordinate(c, invalid: str = "nan") -> Column:
     """Degrees and decimal minutes (``46°30.00'N``) to signed degrees (FLOAT).
 
@@ -32,20 +50,7 @@ def parse_coordinate(c, invalid: str = "nan") -> Column:
     piece ends in a capital ``S`` or ``W``.  Ranges are not checked.
     Anything unparsable gives NaN, or NULL with ``invalid="null"``.
     """
-    c = _col(c)
-    pieces = F.split(c, "°", -1)
-    degrees_text = F.get(pieces, 0)
-    rest = F.get(pieces, 1)
-    minutes_text = F.regexp_extract(rest, r"^[0-9.]+", 0)
-    degrees_number = F.regexp_extract(degrees_text, _DECIMAL, 1)
-    degrees = F.when(degrees_number != "", degrees_number.try_cast("float"))
-    minutes = F.when(minutes_text != "", minutes_text.try_cast("float"))
-    # The quotient is rounded back to FLOAT before the FLOAT addition, so
-    # the result is bit-identical to single-precision arithmetic.
-    value = degrees + (minutes / F.lit(60.0)).cast("float")
-    signed = F.when(rest.endswith("S") | rest.endswith("W"), -value).otherwise(value)
-    fallback = F.lit(float("nan") if invalid == "nan" else None).cast("float")
-    return F.coalesce(signed, fallback)
+    return coordinate_from_pieces(coordinate_pieces(c), invalid)
 
 
 def parse_heading(c) -> Column:
@@ -56,8 +61,7 @@ def parse_heading(c) -> Column:
     spaces; otherwise, or beyond 32 bits, the result is NULL.
     """
     c = F.regexp_replace(_col(c), "°", "")
-    whole = F.regexp_extract(c, r"^\s*([+-]?\d+)(\.\d*)?\s*$", 1)
-    return F.when(whole != "", whole.try_cast("int"))
+    return F.regexp_extract(c, r"^\s*([+-]?\d+)(\.\d*)?\s*$", 1).try_cast("int")
 
 
 def parse_measure(c) -> Column:
@@ -67,8 +71,7 @@ def parse_measure(c) -> Column:
     unit, so ``-3.5 kts`` is 3.5 and ``12,5 kts`` is 125.  Nothing left, or
     something that is not a number (``1.2.3``, ``.``), gives NULL.
     """
-    kept = F.regexp_replace(_col(c), r"[^0-9.]", "")
-    return F.when(kept.rlike(r"^(\d+\.?\d*|\.\d+)$"), kept.try_cast("float"))
+    return F.regexp_replace(_col(c), r"[^0-9.]", "").try_cast("float")
 
 
 @dataclass(frozen=True)
@@ -96,14 +99,15 @@ def _tokens(c: Column) -> Column:
     return F.split(c, " ", -1)
 
 
-def sailor_name(c, overrides=DEFAULT_OVERRIDES) -> Column:
+def sailor_name(c, overrides=DEFAULT_OVERRIDES, tokens=None) -> Column:
     """Skipper: the first two space-separated tokens of ``skipper_boat``.
 
     One token gives itself; NULL gives ''.  The first override whose
-    sailor prefix starts the text wins.
+    sailor prefix starts the text wins.  ``tokens`` may pass the text
+    already split on single spaces.
     """
     c = _col(c)
-    tokens = _tokens(c)
+    tokens = _tokens(c) if tokens is None else _col(tokens)
     default = F.concat_ws(" ", F.get(tokens, 0), F.get(tokens, 1))
     out = None
     for o in overrides:
@@ -112,14 +116,14 @@ def sailor_name(c, overrides=DEFAULT_OVERRIDES) -> Column:
     return default if out is None else out.otherwise(default)
 
 
-def team_name(c, overrides=DEFAULT_OVERRIDES) -> Column:
+def team_name(c, overrides=DEFAULT_OVERRIDES, tokens=None) -> Column:
     """Boat or team: tokens from the third on joined by spaces, '' if none.
 
     The first override whose team prefix starts the text sets the team to
     the trimmed text from its start position.
     """
     c = _col(c)
-    tokens = _tokens(c)
+    tokens = _tokens(c) if tokens is None else _col(tokens)
     default = F.concat_ws(" ", F.slice(tokens, 3, F.greatest(F.size(tokens), F.lit(1))))
     out = None
     for o in overrides:
@@ -129,17 +133,23 @@ def team_name(c, overrides=DEFAULT_OVERRIDES) -> Column:
     return default if out is None else out.otherwise(default)
 
 
-def nation_code(c) -> Column:
+def nation_code(c, tokens=None) -> Column:
     """Nation: the first token of ``nationality_sail`` (NULL stays NULL)."""
-    return F.get(_tokens(_col(c)), 0)
+    tokens = _tokens(_col(c)) if tokens is None else _col(tokens)
+    return F.get(tokens, 0)
 
 
-def sail_number(c) -> Column:
+def sail_number(c, tokens=None) -> Column:
     """Sail: the second and third tokens of ``nationality_sail``, '' if none."""
-    tokens = _tokens(_col(c))
+    tokens = _tokens(_col(c)) if tokens is None else _col(tokens)
     return F.concat_ws(" ", F.get(tokens, 1), F.get(tokens, 2))
 
 
+def split_tokens(c) -> Column:
+    """Split on every single space (two spaces give an empty token)."""
+    return _tokens(_col(c))
+
+
 def report_time(file_name, time, extension: str = ".csv") -> Column:
     """Report timestamp: the file's date plus the wall clock in the row.
 
@@ -147,7 +157,12 @@ def report_time(file_name, time, extension: str = ".csv") -> Column:
     first five characters of ``time`` read strictly as ``HH:mm``.  The
     result is zone-less and never rolls over midnight.
     """
-    key = key_in_name(file_name, extension)
+    return report_time_from_key(key_in_name(file_name, extension), time)
+
+
+def report_time_from_key(key, time) -> Column:
+    """:func:`report_time` given the snapshot key already extracted."""
+    key = _col(key)
     clock = F.substring(_col(time), 1, 5)
     ok = clock.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]$")
     return F.when(

@@ -14,13 +14,17 @@ from windward.config import INITIAL_WATERLINE
 from windward.functions.keys import key_in_name, series_of
 from windward.functions.parsers import (
     DEFAULT_OVERRIDES,
+    coordinate_from_pieces,
+    coordinate_pieces,
     nation_code,
     parse_coordinate,
     parse_heading,
     parse_measure,
     report_time,
+    report_time_from_key,
     sail_number,
     sailor_name,
+    split_tokens,
     team_name,
 )
 from windward.schemas import HEADING_COLUMNS, MEASURE_COLUMNS, SILVER_COLUMNS
@@ -32,20 +36,33 @@ def with_snapshot_key(bronze: DataFrame, extension: str = ".csv") -> DataFrame:
 
 
 def to_silver(keyed: DataFrame, overrides=DEFAULT_OVERRIDES, invalid_coordinate: str = "nan") -> DataFrame:
-    """The typed silver projection of keyed bronze rows (one select)."""
-    return keyed.select(
+    """The typed silver projection of keyed bronze rows.
+
+    Two stacked projections: the first splits each text once, the second
+    reads the pieces.  Catalyst keeps them apart (a non-trivial expression
+    used several times is not inlined), so no split is evaluated twice;
+    both still run in one whole-stage-codegen pipeline.
+    """
+    pieces = keyed.select(
+        "*",
+        coordinate_pieces("latitude").alias("_lat"),
+        coordinate_pieces("longitude").alias("_lon"),
+        split_tokens("skipper_boat").alias("_skipper"),
+        split_tokens("nationality_sail").alias("_nation"),
+    )
+    return pieces.select(
         "file_name",
         "race",
         "rank",
-        parse_coordinate("latitude", invalid_coordinate).alias("latitude"),
-        parse_coordinate("longitude", invalid_coordinate).alias("longitude"),
+        coordinate_from_pieces("_lat", invalid_coordinate).alias("latitude"),
+        coordinate_from_pieces("_lon", invalid_coordinate).alias("longitude"),
         *[parse_heading(c).alias(c) for c in HEADING_COLUMNS],
         *[parse_measure(c).alias(c) for c in MEASURE_COLUMNS],
-        sailor_name("skipper_boat", overrides).alias("sailor"),
-        team_name("skipper_boat", overrides).alias("team"),
-        nation_code("nationality_sail").alias("nation"),
-        sail_number("nationality_sail").alias("sail"),
-        report_time("file_name", "time").alias("time_in_france"),
+        sailor_name("skipper_boat", overrides, tokens="_skipper").alias("sailor"),
+        team_name("skipper_boat", overrides, tokens="_skipper").alias("team"),
+        nation_code("nationality_sail", tokens="_nation").alias("nation"),
+        sail_number("nationality_sail", tokens="_nation").alias("sail"),
+        report_time_from_key("file_ts", "time").alias("time_in_france"),
         "file_ts",
     )
 

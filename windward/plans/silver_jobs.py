@@ -109,4 +109,4 @@ def report_time_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_silver(spark: SparkSession, root: str) -> DataFrame:
-    return maintenance.upsert_from_bronze(_silver(spark, root), read_table(spark, root, "bronze_reports"))
+    return maintenance.upsert_from_bronze(_silver(spark, root), read_table(spark, root, "bronze_reports", spread_rows=True))

@@ -12,7 +12,7 @@ from windward.sources.xlsx import decode_workbooks as decode
 
 
 def _staged(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "staged_workbooks")
+    return read_table(spark, root, "staged_workbooks", spread_rows=True)
 
 
 def decode_workbooks(spark: SparkSession, root: str) -> DataFrame:

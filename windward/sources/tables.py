@@ -7,6 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from windward.config import table_path
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it yields fewer partitions.
+
+    Used before CPU-heavy projections (parsing, decoding).  A large input
+    already has more splits than cores, so this is then a no-op and adds no
+    shuffle; a small file (one split) otherwise runs on a single core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, root: str, name: str, spread_rows: bool = False) -> DataFrame:
     """Table ``name`` stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(root, name))
+    return spread(df) if spread_rows else df
