@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windward.operators import maintenance, standings, summaries, tracks
+from windward.operators import identity, maintenance, proximity, standings, summaries, tracks
 from windward.sources.tables import read_table
 
 
@@ -110,3 +110,11 @@ def report_time_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_silver(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.upsert_from_bronze(_silver(spark, root), read_table(spark, root, "bronze_reports", spread_rows=True))
+
+
+def boat_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    return identity.boat_identities(_silver(spark, root))
+
+
+def proximity_groups(spark: SparkSession, root: str) -> DataFrame:
+    return proximity.proximity_groups(_silver(spark, root))
