@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from windward.operators import identity, maintenance, proximity, standings, summaries, tracks
+from windward.config import run_dir
+from windward.plans import loads
 from windward.sources.tables import read_table
 
 
@@ -118,3 +120,8 @@ def boat_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
 
 def proximity_groups(spark: SparkSession, root: str) -> DataFrame:
     return proximity.proximity_groups(_silver(spark, root))
+
+
+def migrate_silver_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite silver by series and key into a fresh shared folder and read it back."""
+    return loads.migrate_layout(spark, _silver(spark, root), run_dir(spark, "silver-by-series"))
