@@ -189,25 +189,39 @@ def fit_retirement_risk(silver: DataFrame, retired: DataFrame):
     return model, out, auc
 
 
+def _attach(rows: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
+    """Join per-group statistics back to rows with null-safe key equality."""
+    renamed = stats.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[c for c in stats.columns if c not in keys])
+    cond = None
+    for k in keys:
+        e = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+        cond = e if cond is None else cond & e
+    return rows.join(renamed, cond).drop(*[f"_k_{k}" for k in keys])
+
+
+def _robust(rows: DataFrame, keys: list[str], value: str, prefix: str) -> DataFrame:
+    """Rows with the median and scaled median absolute deviation of their group."""
+    med = rows.groupBy(*keys).agg(F.percentile_approx(value, 0.5, 1000).alias(f"{prefix}_med"))
+    with_med = _attach(rows, med, keys)
+    dev = F.abs(F.col(value) - F.col(f"{prefix}_med"))
+    mad = with_med.groupBy(*keys).agg((F.percentile_approx(dev, 0.5, 1000) * 1.4826).alias(f"{prefix}_mad"))
+    return _attach(with_med, mad, keys)
+
+
 def speed_anomalies(silver: DataFrame) -> DataFrame:
-    """Score each report by how unusual its speeds and heading change are.
+    """Score each report by how unusual its speed and heading change are.
 
-    The model is a set of statistics: each boat's mean and spread of speed,
-    and each snapshot's fleet median and spread.  A report's score is the
-    largest absolute z-score of its 30-minute speed against its boat and its
-    fleet, and of the turn between its 30-minute and 24-hour headings.
+    The model is a set of robust statistics, each from a mergeable quantile
+    sketch: every boat's median speed and its median absolute deviation,
+    and the same for every snapshot's fleet.  A report's score is the
+    largest of its robust z-scores against its boat and its fleet and of the
+    turn between its 30-minute and 24-hour headings (in units of 45°).
     """
-    rows = silver_rows(silver).where(is_valid("speed_30min"))
-    speed = F.col("speed_30min").cast("double")
-    boat = rows.groupBy(*BOAT).agg(F.avg(speed).alias("b_mean"), F.stddev(speed).alias("b_sd"))
-    fleet = rows.groupBy("series", "file_ts").agg(
-        F.percentile_approx(speed, 0.5, 1000).alias("f_med"), F.stddev(speed).alias("f_sd")
-    )
+    rows = silver_rows(silver).where(is_valid("speed_30min")).withColumn("_v", F.col("speed_30min").cast("double"))
+    scored = _robust(_robust(rows, BOAT, "_v", "b"), ["series", "file_ts"], "_v", "f")
+    z_boat = F.when(F.col("b_mad") > 0, (F.col("_v") - F.col("b_med")) / F.col("b_mad"))
+    z_fleet = F.when(F.col("f_mad") > 0, (F.col("_v") - F.col("f_med")) / F.col("f_mad"))
     turn = F.abs(((F.col("heading_30min") - F.col("heading_24h") + 540) % 360) - 180).cast("double")
-    scored = rows.join(boat, [rows[c].eqNullSafe(boat[c]) for c in BOAT]).select(rows["*"], "b_mean", "b_sd")
-    scored = scored.join(fleet, ["series", "file_ts"])
-    z_boat = F.when(F.col("b_sd") > 0, (speed - F.col("b_mean")) / F.col("b_sd"))
-    z_fleet = F.when(F.col("f_sd") > 0, (speed - F.col("f_med")) / F.col("f_sd"))
     z_turn = turn / 45.0
     return scored.select(
         *BOAT,

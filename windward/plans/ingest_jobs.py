@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from windward.config import run_dir
 from windward.operators import ingest
+from windward.sources import http
 from windward.sources.tables import read_table
 
 
@@ -46,3 +48,26 @@ def reconcile_url_list(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_completeness(spark: SparkSession, root: str) -> DataFrame:
     names = ["race_series", "fetch_attempts", "staged_workbooks", "sheet_rows", "bronze_reports", "silver_reports"]
     return ingest.snapshot_completeness(*[read_table(spark, root, n) for n in names])
+
+
+def fetch_snapshots(spark: SparkSession, root: str, parallelism: int = 8) -> DataFrame:
+    """Fetch every pending snapshot once; returns the attempt rows (no bodies)."""
+    fetched = http.fetch_snapshots(pending_snapshots(spark, root), parallelism=parallelism)
+    return fetched.drop("content")
+
+
+def ingest_snapshots(spark: SparkSession, root: str, staging_table: str | None = None) -> DataFrame:
+    """Manifest, pending snapshots, bulk fetch, and landing of the bytes.
+
+    The fetch result is written once to a folder under the shared
+    checkpoint folder (so task retries never repeat requests for the data
+    we keep); successful bodies are appended to ``staging_table`` (default:
+    a fresh folder there), which is never overwritten.  Returns the
+    attempts of this run.
+    """
+    base = run_dir(spark, "ingest")
+    fetched = http.fetch_snapshots(pending_snapshots(spark, root))
+    fetched.write.parquet(f"{base}/attempts")
+    attempts = spark.read.parquet(f"{base}/attempts")
+    http.landed_workbooks(attempts).write.mode("append").parquet(staging_table or f"{base}/staging")
+    return attempts.drop("content")
