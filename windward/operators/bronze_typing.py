@@ -81,12 +81,12 @@ def bronze_to_silver_per_series(bronze: DataFrame, waterlines: DataFrame, overri
     """Typed rows newer than each series' own waterline.
 
     ``waterlines`` has one row per series: ``(series, waterline)``; a series
-    without a row starts from the initial waterline.  The table holds one
-    row per series, so it is joined by broadcast.
+    without a row starts from the initial waterline.  Adaptive execution
+    broadcasts this small table once it has measured it.
     """
     keyed = with_snapshot_key(bronze).where(F.col("file_ts").isNotNull())
     marks = waterlines.select(F.col("series").alias("_series"), F.col("waterline").alias("_waterline"))
-    joined = keyed.join(F.broadcast(marks), series_of("file_name") == F.col("_series"), "left")
+    joined = keyed.join(marks, series_of("file_name") == F.col("_series"), "left")
     kept = joined.where(F.col("file_ts") > F.coalesce(F.col("_waterline"), F.lit(INITIAL_WATERLINE)))
     return to_silver(kept, overrides)
 

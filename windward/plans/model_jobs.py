@@ -18,13 +18,13 @@ def dtf_progress_model(spark: SparkSession, root: str) -> DataFrame:
 
 def eta_model(spark: SparkSession, root: str) -> DataFrame:
     arrivals = sheets.arrival_table_rows(read_table(spark, root, "sheet_rows"))
-    model, estimates = models.fit_eta(read_table(spark, root, "silver_reports"), arrivals)
+    _, estimates = models.fit_eta(read_table(spark, root, "silver_reports"), arrivals)
     return estimates
 
 
 def retirement_risk_model(spark: SparkSession, root: str) -> DataFrame:
     retired = sheets.retirements(read_table(spark, root, "sheet_rows"))
-    model, scores, auc = models.fit_retirement_risk(read_table(spark, root, "silver_reports"), retired)
+    _, scores, _ = models.fit_retirement_risk(read_table(spark, root, "silver_reports"), retired)
     return scores
 
 
