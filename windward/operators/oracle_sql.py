@@ -172,6 +172,51 @@ SELECT d.series_id, m.waterline AS recorded, d.waterline AS derived,
 FROM d LEFT JOIN m USING (series_id)
 """
 
+RECOVER_MISSING_SNAPSHOTS_SQL = """
+WITH f AS (SELECT file_name, regexp_extract(file_name, 'leaderboard_([0-9]{8}_[0-9]{6})\\.csv', 1) AS file_ts,
+                  count(*) AS bronze_rows
+           FROM bronze_reports GROUP BY file_name),
+m AS (SELECT split_part(file_name, '_leaderboard_', 1) AS series, max(file_ts) AS waterline
+      FROM silver_reports GROUP BY 1)
+SELECT f.file_name, split_part(f.file_name, '_leaderboard_', 1) AS series, f.file_ts, f.bronze_rows,
+       coalesce(f.file_ts <= m.waterline, false) AS late
+FROM f LEFT JOIN m ON split_part(f.file_name, '_leaderboard_', 1) = m.series
+WHERE f.file_ts <> '' AND f.file_name NOT IN (SELECT file_name FROM silver_reports)
+"""
+
+PARSE_HEADINGS_SQL = """
+SELECT file_name,
+""" + ",\n".join(
+    f"TRY_CAST(NULLIF(regexp_extract(replace({c}, '°', ''), '^\\s*([+-]?[0-9]+)(\\.[0-9]*)?\\s*$', 1), '') AS INTEGER) AS {c}"
+    for c in ["heading_30min", "heading_last_report", "heading_24h"]
+) + """
+FROM bronze_reports
+"""
+
+PARSE_MEASURES_SQL = """
+SELECT file_name,
+""" + ",\n".join(
+    f"TRY_CAST(NULLIF(regexp_replace({c}, '[^0-9.]', '', 'g'), '') AS FLOAT) AS {c}"
+    for c in [
+        "speed_30min", "avg_speed_30min", "distance_30min", "speed_last_report", "avg_speed_last_report",
+        "distance_last_report", "speed_24h", "avg_speed_24h", "distance_24h", "dtf", "dtl",
+    ]
+) + """
+FROM bronze_reports
+"""
+
+NEXT_WATERLINE_SQL = """
+WITH c AS (""" + CURRENT_WATERLINE_SQL + """),
+k AS (SELECT DISTINCT file_name, split_part(file_name, '_leaderboard_', 1) AS series,
+             regexp_extract(file_name, 'leaderboard_([0-9]{8}_[0-9]{6})\\.csv', 1) AS key
+      FROM bronze_reports),
+n AS (SELECT c.series_id, max(k.key) AS top, count(DISTINCT k.file_name) AS new_files
+      FROM c JOIN k ON k.series = c.series AND k.key <> '' AND k.key > c.waterline GROUP BY c.series_id)
+SELECT c.series_id, c.waterline AS previous, coalesce(n.top, c.waterline) AS waterline,
+       n.top IS NOT NULL AS advanced, coalesce(n.new_files, 0) AS new_files
+FROM c LEFT JOIN n USING (series_id)
+"""
+
 ORACLES = {
     "rejected_bronze_files": REJECTED_BRONZE_FILES_SQL,
     "current_waterline": CURRENT_WATERLINE_SQL,
@@ -190,4 +235,8 @@ ORACLES = {
     "fleet_spread": FLEET_SPREAD_SQL,
     "nation_summary": NATION_SUMMARY_SQL,
     "waterline_health": WATERLINE_HEALTH_SQL,
+    "recover_missing_snapshots": RECOVER_MISSING_SNAPSHOTS_SQL,
+    "parse_headings": PARSE_HEADINGS_SQL,
+    "parse_measures": PARSE_MEASURES_SQL,
+    "next_waterline": NEXT_WATERLINE_SQL,
 }
