@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference SQL."""
+"""Comparison of Spark results with DuckDB oracle SQL."""
 
 from __future__ import annotations
 
@@ -45,6 +45,6 @@ def normalized(rows) -> list[tuple]:
 
 def assert_same(spark_rows, duck_rows, name: str) -> None:
     a, b = normalized(spark_rows), normalized(duck_rows)
-    assert len(a) == len(b), f"{name}: {len(a)} rows from Spark, {len(b)} from the reference SQL"
+    assert len(a) == len(b), f"{name}: {len(a)} rows from Spark, {len(b)} from the oracle SQL"
     for x, y in zip(a, b):
         assert x == y, f"{name}: {x} != {y}"

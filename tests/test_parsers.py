@@ -91,8 +91,8 @@ def test_names(spark):
 
 
 def test_name_overrides_as_data(spark):
-    reference_cut = (NameOverride("Denis Van", "Denis Van Weynbergh", "Denis Van", 19),)
-    assert one_column(spark, ["Denis Van Weynbergh Team Beta"], lambda c: team_name(c, reference_cut)) == ["h Team Beta"]
+    cut_at_19 = (NameOverride("Denis Van", "Denis Van Weynbergh", "Denis Van", 19),)
+    assert one_column(spark, ["Denis Van Weynbergh Team Beta"], lambda c: team_name(c, cut_at_19)) == ["h Team Beta"]
     assert one_column(spark, ["Jean Le Cam X"], lambda c: sailor_name(c, ())) == ["Jean Le"]
 
 

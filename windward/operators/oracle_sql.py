@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return.
+"""Oracle SQL (DuckDB dialect) stating what several queries return.
 
 Each constant reads the pipeline's tables as views named after them and is
 used by the tests to check the Spark plans on small data.  ``SILVER_ROWS``
