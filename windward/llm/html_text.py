@@ -56,6 +56,12 @@ _CLOSES = {
 }
 
 
+def _collapsed(text: str) -> str:
+    """Each run of white space as one space."""
+    odd = "  " in text or "\n" in text or "\t" in text or "\r" in text or "\f" in text
+    return _SPACES.sub(" ", text) if odd else text
+
+
 def _width(text: str) -> int:
     """Columns that a text takes on a fixed-width screen."""
     if text.isascii():
@@ -92,14 +98,14 @@ class _Flow:
                 self.line(kept=True)
                 self.words.append(line)
         else:
-            self.words.append(_SPACES.sub(" ", text))
+            self.words.append(_collapsed(text))
 
     def line(self, kept: bool = False) -> None:
         """End the current line; ``kept`` keeps its spaces and empty lines."""
         line = "".join(self.words)
         self.words = []
         if not kept:
-            line = _SPACES.sub(" ", line).strip(" ")
+            line = _collapsed(line).strip(" ")
         if line or kept:
             self.put([self.prefix + line])
             self.prefix = " " * len(self.prefix)
@@ -236,22 +242,25 @@ def visible_text(html: str | None) -> str | None:
     """All visible text of a page; null stays null, markup without text gives an empty string."""
     if html is None:
         return None
-    page, at = _Page(), 0
-    while found := _MARKUP.search(html, at):
-        page.text(html[at : found.start()])
+    page, at, sign = _Page(), 0, html.find("<")
+    while sign >= 0:
+        found = _MARKUP.match(html, sign)
+        if not found:  # a lone sign is text
+            sign = html.find("<", sign + 1)
+            continue
+        page.text(html[at:sign])
         at = found.end()
         if name := (found[2] or "").lower():
             if found[1]:
                 page.end(name)
-                continue
-            page.start(name, found[3])
-            if name in _RAW:
+            else:
+                page.start(name, found[3])
+            if name in _RAW and not found[1]:
                 end = re.compile(f"</{name}[\\s/>]", re.IGNORECASE).search(html, at)
                 stop = end.start() if end else len(html)
                 page.text(html[at:stop])
                 at = stop
-            elif name == "plaintext":
-                break
+        sign = html.find("<", at)
     page.text(html[at:])
     return page.finish()
 

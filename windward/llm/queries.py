@@ -11,6 +11,7 @@ from windward.config import run_dir, table_path
 from windward.llm.html_text import extract_text
 from windward.llm.mixing import mixture_report
 from windward.llm.packing import pack_documents
+from windward.llm.quality_rules import judge_quality
 from windward.llm.token_files import read_tokens, write_tokens
 
 
@@ -47,3 +48,10 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The visible text of every web page."""
     return extract_text(_table(spark, root, "pages"))
+
+
+def quality_by_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Measures of every document, and whether the votes of all rules speak for it."""
+    return judge_quality(_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
