@@ -1,8 +1,7 @@
 """Quality rules combined by weak supervision.
 
 Rules vote "good" or "poor" or abstain.  No vote decides alone: expectation
-maximisation over all documents estimates how often each rule votes what on good
-and on poor texts, and a document's posterior probability of being good replaces
+maximisation over all documents estimates how accurate each rule is, and a document's posterior probability of being good replaces
 "every rule must pass".
 
 All counting is in native expressions over whole texts.  Documents with the same
@@ -13,7 +12,6 @@ votes, a table whose size depends on the number of rules alone.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 from math import exp, log
 
 from pyspark.sql import Column, DataFrame
@@ -23,9 +21,7 @@ from windward.llm.tables import saved
 from windward.llm.text import SEPARATORS, words
 
 GOOD, POOR, ABSTAIN = 1, -1, 0
-#: What share of good and of poor texts a rule is assumed to give each vote before any is counted.
-ASSUMED = {GOOD: (0.90, 0.45), POOR: (0.01, 0.45), ABSTAIN: (0.09, 0.10)}
-
+VOTES = (POOR, ABSTAIN, GOOD)
 
 #: Per rule: its measure as SQL, up to which value it votes "good", and from which it votes "poor".
 RULES: dict[str, tuple[str, float, float]] = {
@@ -98,36 +94,37 @@ def vote(rule: str) -> Column:
     return F.when(measure <= good, GOOD).when(measure >= poor, POOR).otherwise(ABSTAIN)
 
 
-def fit_votes(counts: dict[tuple[int, ...], int], rounds: int = 200) -> tuple[float, list[dict[int, float]]]:
+def fit_votes(counts: dict[tuple[int, ...], int], n_rules: int, rounds: int = 200) -> list[list[list[float]]]:
     """Expectation maximisation over vote combinations and their counts.
 
-    Starts from "good unless some rule says poor".  The assumed shares weigh as much
-    as the counted ones, because different faults seldom meet in one text: without
-    them, a rule that is alone in seeing a fault would come to count as mistaken.
-    Returns the log odds of a good text, and per rule and vote its log-likelihood
-    ratio (good to poor).
+    Texts are poor in different ways, and one fault seldom comes with another.  So
+    there is a kind of good texts and, per rule, a kind of poor texts that it should
+    see; within a kind, rules vote independently.  The start is "good unless a rule
+    says poor".  Returns, for each poor kind, terms whose sum is its log odds against
+    good texts: the first always counts, and each rule adds the one for its vote.
     """
-    rules = range(len(next(iter(counts), ())))
-    good = {votes: 0.01 if POOR in votes else 0.99 for votes in counts}
+    belongs = {}
+    for votes in counts:
+        accused = [float(v == POOR) for v in votes]
+        total = sum(accused)
+        belongs[votes] = [0.01, *[0.99 * a / total for a in accused]] if total else [0.99, *[0.01 / n_rules] * n_rules]
     for _ in range(rounds):
-        share = sum(n * good[v] for v, n in counts.items()) + 1, sum(n * (1 - good[v]) for v, n in counts.items()) + 1
-        prior = log(share[0] / share[1])
-        ratios = []
-        for r in rules:
-            seen = {}
-            for kind in (GOOD, POOR, ABSTAIN):
-                same = [(good[v], n) for v, n in counts.items() if v[r] == kind]
-                on_good = sum(n * p for p, n in same) / share[0] + ASSUMED[kind][0]
-                on_poor = sum(n * (1 - p) for p, n in same) / share[1] + ASSUMED[kind][1]
-                seen[kind] = log(on_good / on_poor)
-            ratios.append(seen)
-        odds = {v: prior + sum(ratios[r][v[r]] for r in rules) for v in counts}
-        now = {v: 1 / (1 + exp(-max(min(x, 500), -500))) for v, x in odds.items()}
-        done = max((abs(now[v] - good[v]) for v in counts), default=0) < 1e-9
-        good = now
-        if done:
+        sizes = [1 + sum(n * belongs[v][k] for v, n in counts.items()) for k in range(n_rules + 1)]
+        voted = lambda k, r, vote: 1 / 3 + sum(n * belongs[v][k] for v, n in counts.items() if v[r] == vote)
+        shares = [[[log(voted(k, r, x) / sizes[k]) for x in VOTES] for r in range(n_rules)] for k in range(n_rules + 1)]
+        terms = [
+            [[log(sizes[k] / sizes[0])], *[[a - b for a, b in zip(shares[k][r], shares[0][r])] for r in range(n_rules)]]
+            for k in range(1, n_rules + 1)
+        ]
+        moved = 0.0
+        for votes in counts:
+            odds = [exp(min(t[0][0] + sum(t[r + 1][VOTES.index(v)] for r, v in enumerate(votes)), 500)) for t in terms]
+            now = [x / (1 + sum(odds)) for x in (1.0, *odds)]
+            moved = max(moved, abs(now[0] - belongs[votes][0]))
+            belongs[votes] = now
+        if moved < 1e-6:
             break
-    return (prior, ratios) if counts else (0.0, [])
+    return terms
 
 
 def judge_quality(docs: DataFrame, least: float = 0.5) -> DataFrame:
@@ -142,15 +139,12 @@ def judge_quality(docs: DataFrame, least: float = 0.5) -> DataFrame:
     names = list(RULES)
     voted = measured.select("*", *[vote(r).alias(f"vote_{r}") for r in names])
     combinations = voted.groupBy(*[f"vote_{r}" for r in names]).count().collect()  # at most 3 ** rules rows
-    prior, ratios = fit_votes({tuple(row[:-1]): row["count"] for row in combinations})
-    weight = lambda rule, ratio: reduce(
-        lambda so_far, kind: so_far.when(F.col(f"vote_{rule}") == kind, F.lit(ratio[kind])), (POOR, ABSTAIN),
-        F.when(F.col(f"vote_{rule}") == GOOD, F.lit(ratio[GOOD])),
-    )
-    odds = sum((weight(r, ratio) for r, ratio in zip(names, ratios)), F.lit(prior))
+    terms = fit_votes({tuple(row[:-1]): row["count"] for row in combinations}, len(names))
+    term = lambda rule, values: F.element_at(F.array(*map(F.lit, values)), F.col(f"vote_{rule}") + 2)
+    odds = [F.exp(sum((term(r, x) for r, x in zip(names, of_rule)), F.lit(start[0]))) for start, *of_rule in terms]
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (
         voted.withColumn("base_failed", failed)
-        .withColumn("good", 1 / (1 + F.exp(-odds)))
+        .withColumn("good", 1 / sum(odds, F.lit(1.0)))
         .withColumn("kept", ~F.col("base_failed") & (F.col("good") >= least))
     )
