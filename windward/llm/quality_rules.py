@@ -101,7 +101,8 @@ def fit_votes(counts: dict[tuple[int, ...], int], n_rules: int, rounds: int = 20
     there is a kind of good texts and, per rule, a kind of poor texts that it should
     see; within a kind, rules vote independently.  The start is "good unless a rule
     says poor".  Returns, for each poor kind, terms whose sum is its log odds against
-    good texts: the first always counts, and each rule adds the one for its vote.
+    good texts: the first always counts, and each rule adds the one for its vote, which
+    is zero where it abstains.
     """
     belongs = {}
     for votes in counts:
@@ -113,7 +114,7 @@ def fit_votes(counts: dict[tuple[int, ...], int], n_rules: int, rounds: int = 20
         voted = lambda k, r, vote: 1 / 3 + sum(n * belongs[v][k] for v, n in counts.items() if v[r] == vote)
         shares = [[[log(voted(k, r, x) / sizes[k]) for x in VOTES] for r in range(n_rules)] for k in range(n_rules + 1)]
         terms = [
-            [[log(sizes[k] / sizes[0])], *[[a - b for a, b in zip(shares[k][r], shares[0][r])] for r in range(n_rules)]]
+            [[log(sizes[k] / sizes[0])], *[[a - b if x else 0.0 for a, b, x in zip(shares[k][r], shares[0][r], VOTES)] for r in range(n_rules)]]
             for k in range(1, n_rules + 1)
         ]
         moved = 0.0

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from windward.config import run_dir, table_path
 from windward.llm.html_text import extract_text
+from windward.llm.language_model import classify_quality
 from windward.llm.mixing import mixture_report
 from windward.llm.packing import pack_documents
 from windward.llm.quality_rules import judge_quality
 from windward.llm.token_files import read_tokens, write_tokens
+from windward.llm.vector_search import nearest_vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -55,3 +57,20 @@ def quality_by_rules(spark: SparkSession, root: str) -> DataFrame:
     return judge_quality(_table(spark, root, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def trusted_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The documents labelled as good and not toxic."""
+    return _table(spark, root, "labels").where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
+
+
+def quality_by_language_model(spark: SparkSession, root: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether its language's limit allows it."""
+    judged = classify_quality(_table(spark, root, "documents"), trusted_documents(spark, root))
+    return judged.select("doc.doc_id", "doc.lang", "perplexity", "limit", "kept")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best matches of every embedding whose id is divisible by 20, among all embeddings."""
+    vectors = _table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return nearest_vectors(vectors, vectors.where("id % 20 = 0"))

@@ -29,23 +29,21 @@ LEAF_ROWS = 128
 MOST = 1 << 20
 _NONE = -(1 << 62)
 
-_TREE = pa.schema([("shard", pa.int64()), ("size", pa.int64()), ("ids", pa.binary()), ("vectors", pa.binary())])
+_BLOCK = pa.schema([("part", pa.int64()), ("ids", pa.binary()), ("vectors", pa.binary())])
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
 def scaled(vectors: pa.Array, scale: int) -> np.ndarray:
-    """``floor(scale * x)`` of each component as doubles; shorter vectors are filled up with zeros."""
+    """``floor(scale * x)`` of each component; shorter vectors are filled up with zeros."""
     lengths = np.diff(vectors.offsets.to_numpy())
-    values = np.clip(np.floor(vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64) * scale), -MOST, MOST)
-    if len(lengths) and (lengths == lengths[0]).all():
-        return values.reshape(len(lengths), lengths[0])
-    out = np.zeros((len(lengths), lengths.max(initial=0)))
-    out[np.arange(out.shape[1]) < lengths[:, None]] = values
+    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    out = np.zeros((len(lengths), max(lengths.max(initial=0), 1)))
+    out[np.arange(out.shape[1]) < lengths[:, None]] = np.clip(np.floor(values * scale), -MOST, MOST)
     return out
 
 
 def leaf_order(vectors: np.ndarray) -> np.ndarray:
-    """Row order that puts each KD-tree leaf's rows together: every leaf has ``LEAF_ROWS`` rows, the last fewer."""
+    """Row order that puts each KD-tree leaf's rows together, ``LEAF_ROWS`` to a leaf but for the last."""
     order, waiting = np.arange(len(vectors)), [(0, len(vectors))]
     while waiting:
         a, b = waiting.pop()
@@ -53,105 +51,103 @@ def leaf_order(vectors: np.ndarray) -> np.ndarray:
             continue
         rows = vectors[order[a:b]]
         axis = int(np.argmax(rows.max(axis=0) - rows.min(axis=0)))
-        leaves = -(-(b - a) // LEAF_ROWS)
-        middle = leaves // 2 * LEAF_ROWS
+        middle = -(-(b - a) // LEAF_ROWS) // 2 * LEAF_ROWS
         order[a:b] = order[a:b][np.argpartition(rows[:, axis], middle)]
         waiting += [(a, a + middle), (a + middle, b)]
     return order
 
 
-def _merged(best: tuple[np.ndarray, np.ndarray], ids: np.ndarray, scores: np.ndarray, k: int):
-    """The ``k`` best of two lists per row: higher scores first, then smaller ids."""
-    scores, ids = np.hstack([best[0], scores]), np.hstack([best[1], ids])
-    order = np.lexsort((ids, -scores), axis=1)[:, :k]
-    return np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
-
-
 def search_shard(
     queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Scores and ids of each query's ``k`` best rows of a shard that score ``least`` or more.
 
-    ``ids`` and ``vectors`` are in leaf order.  Every query takes its next best leaf
-    in each round; queries at the same leaf are scored together.
+    ``ids`` and ``vectors`` are in leaf order.  In each round every query takes its
+    next best leaf, and queries at the same leaf are scored together.
     """
     starts = np.arange(0, len(ids), LEAF_ROWS)
     low, high = np.minimum.reduceat(vectors, starts), np.maximum.reduceat(vectors, starts)
     bounds = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
     order = np.argsort(-bounds, axis=1, kind="stable")
-    best = np.full((len(queries), k), _NONE), np.full((len(queries), k), _NONE)
+    best_scores, best_ids = np.full((len(queries), k), _NONE), np.full((len(queries), k), _NONE)
     active = np.arange(len(queries))
     for turn in range(len(starts)):
         leaf = order[active, turn]
-        reach = np.maximum(best[0][active, -1], least[active])
-        going = bounds[active, leaf] >= reach  # an equal score may still win by its smaller id
+        # An equal score may still win by its smaller id, so only lower bounds end a search.
+        going = bounds[active, leaf] >= np.maximum(best_scores[active, -1], least[active])
         active, leaf = active[going], leaf[going]
-        if not len(active):
-            break
         for at in np.unique(leaf):
-            rows = active[leaf == at]
-            inside = slice(starts[at], starts[at] + LEAF_ROWS)
+            rows, inside = active[leaf == at], slice(starts[at], starts[at] + LEAF_ROWS)
             scores = (queries[rows] @ vectors[inside].T).astype(np.int64)
             names = np.broadcast_to(ids[inside], scores.shape)
             scores = np.where((names == query_ids[rows, None]) | (scores < least[rows, None]), _NONE, scores)
-            best[0][rows], best[1][rows] = _merged((best[0][rows], best[1][rows]), names, scores, k)
-    return best
+            scores, names = np.hstack([best_scores[rows], scores]), np.hstack([best_ids[rows], names])
+            top = np.lexsort((names, -scores), axis=1)[:, :k]
+            best_scores[rows] = np.take_along_axis(scores, top, 1)
+            best_ids[rows] = np.take_along_axis(names, top, 1)
+    return best_scores, best_ids
 
 
-def _blocks(vectors: DataFrame, size: int, kind: str, scale: int) -> DataFrame:
-    """Group rows into binary blocks of about ``size`` rows; shards are put into leaf order."""
-    groups = max(1, -(-vectors.count() // size))
+def _finite(vector: Column) -> Column:
+    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < F.lit(float("inf")), F.lit(False)))
+    return F.coalesce(finite, F.lit(False))
+
+
+def _blocks(vectors: DataFrame, rows_each: int, tree: bool, scale: int) -> DataFrame:
+    """Deal rows by a hash of their id into binary blocks of about ``rows_each`` rows."""
+    usable = vectors.select("id", "vector").where(F.col("id").isNotNull() & _finite(F.col("vector")))
+    parts = max(1, -(-vectors.count() // rows_each))
 
     def build(key: tuple, table: pa.Table) -> pa.Table:
         rows, ids = scaled(table["vector"].combine_chunks(), scale), table["id"].to_numpy()
-        order = leaf_order(rows) if kind == "shard" else np.argsort(ids)
-        ids, rows = np.ascontiguousarray(ids[order]), np.ascontiguousarray(rows[order])
-        return pa.table([[key[0].as_py()], [len(ids)], [ids.tobytes()], [rows.astype("<i4").tobytes()]], schema=_TREE)
+        order = leaf_order(rows) if tree else np.arange(len(ids))
+        return pa.table([[key[0].as_py()], [ids[order].tobytes()], [rows[order].astype("<i4").tobytes()]], schema=_BLOCK)
 
-    dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("id", F.lit(kind)), F.lit(groups)))
-    return dealt.groupBy("shard").applyInArrow(build, "shard long, size long, ids binary, vectors binary")
-
-
-def _finite(vector: Column) -> Column:
-    return F.coalesce(
-        F.forall(vector, lambda x: F.coalesce(F.abs(x) < F.lit(float("inf")), F.lit(False))), F.lit(False)
-    )
+    dealt = usable.withColumn("part", F.pmod(F.xxhash64("id", F.lit(tree)), F.lit(parts)))
+    return dealt.groupBy("part").applyInArrow(build, "part long, ids binary, vectors binary")
 
 
 def nearest_vectors(candidates: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id, rank, vec_id, score``.
 
-    Both inputs have ``id`` and ``vector``.  Components count as ``floor(scale * x)``,
-    and the score is the integer inner product; ties go to the smaller id, and a
-    query never finds its own id.  Rows without an id, and vectors that are null or
-    hold null or non-finite components, take no part.  A vector that is shorter than
-    others is filled up with zeros.  Rows that repeat an id are candidates each.
+    Both inputs have ``id`` and ``vector``; ids of queries are distinct.  Components
+    count as ``floor(scale * x)``, and the score is the integer inner product; ties go
+    to the smaller id, and a query never finds its own id.  Rows without an id, and
+    vectors that are null or hold null or non-finite components, take no part.  A
+    vector shorter than others is filled up with zeros.  Candidates that repeat an id
+    count each.  An empty side gives an empty result.
     """
-    usable = lambda df: df.select("id", "vector").where(F.col("id").isNotNull() & _finite(F.col("vector")))
-    shards = saved(_blocks(usable(candidates), SHARD_ROWS, "shard", scale), "vector-shards")
-    blocks = saved(_blocks(usable(queries), BLOCK_ROWS, "block", scale), "query-blocks")
-    blocks = blocks.select(F.col("shard").alias("block"), *[F.col(c).alias(f"q_{c}") for c in ("size", "ids", "vectors")])
+    shards = saved(_blocks(candidates, SHARD_ROWS, True, scale), "vector-shards")
+    blocks = saved(_blocks(queries.dropDuplicates(["id"]), BLOCK_ROWS, False, scale), "query-blocks")
+    blocks = blocks.select(F.col("part").alias("block"), F.col("ids").alias("asked"), F.col("vectors").alias("asked_vectors"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pair in (p for b in batches for i in range(b.num_rows) for p in b.slice(i, 1).to_pylist()):
-            ids, q_ids = np.frombuffer(pair["ids"], np.int64), np.frombuffer(pair["q_ids"], np.int64)
+        for pair in (b.slice(i, 1).to_pylist()[0] for b in batches for i in range(b.num_rows)):
+            ids, asked = np.frombuffer(pair["ids"], np.int64), np.frombuffer(pair["asked"], np.int64)
             rows = np.frombuffer(pair["vectors"], "<i4").reshape(len(ids), -1).astype(np.float64)
-            asked = np.frombuffer(pair["q_vectors"], "<i4").reshape(len(q_ids), -1).astype(np.float64)
-            width = min(rows.shape[1], asked.shape[1])  # beyond it, one side is zero
-            least = np.frombuffer(pair["least"], np.int64) if pair["least"] else np.full(len(q_ids), _NONE + 1)
-            scores, names = search_shard(asked[:, :width], q_ids, least, ids, rows[:, :width], k)
+            wanted = np.frombuffer(pair["asked_vectors"], "<i4").reshape(len(asked), -1).astype(np.float64)
+            width = min(rows.shape[1], wanted.shape[1])  # beyond it, one side is zero
+            known = dict(zip(pair["known"] or (), pair["least"] or ()))
+            least = np.array([known.get(q, _NONE + 1) for q in asked.tolist()], np.int64)
+            scores, names = search_shard(wanted[:, :width], asked, least, ids, rows[:, :width], k)
             found = scores > _NONE
-            values = np.repeat(q_ids, found.sum(axis=1)), names[found], scores[found]
+            values = np.repeat(asked, found.sum(axis=1)), names[found], scores[found]
             yield pa.RecordBatch.from_arrays([pa.array(v, pa.int64()) for v in values], schema=_FOUND)
 
-    def searched(pairs: DataFrame) -> DataFrame:
-        return pairs.mapInArrow(search, "query_id long, vec_id long, score long")
-
-    first = F.col("shard") == 0
-    none = F.lit(None).cast("binary")
-    opening = saved(searched(blocks.crossJoin(shards.where(first)).withColumn("least", none)), "first-shard-scores")
-    return _rest(opening, shards.where(~first), blocks, searched, k)
-
-
-def _rest(opening: DataFrame, shards: DataFrame, blocks: DataFrame, searched, k: int) -> DataFrame:
-    raise NotImplementedError
+    def searched(shards: DataFrame, blocks: DataFrame) -> DataFrame:
+        pairs = shards.crossJoin(blocks)  # whole blocks: each pair of rows is one unit of work
+        return pairs.repartition("part", "block").mapInArrow(search, "query_id long, vec_id long, score long")
+
+    nothing = F.array().cast("array<long>")
+    first = F.col("part") == 0
+    opening = saved(searched(shards.where(first), blocks.withColumns({"known": nothing, "least": nothing})), "first-scores")
+    reached = opening.groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("n")).where(F.col("n") >= k)
+    parts = F.pmod(F.xxhash64("query_id", F.lit(False)), F.lit(max(1, -(-queries.count() // BLOCK_ROWS))))
+    bounds = reached.groupBy(parts.alias("block")).agg(
+        F.collect_list("query_id").alias("known"), F.collect_list("least").alias("least")
+    )  # one block's queries each
+    found = opening.unionByName(searched(shards.where(~first), blocks.join(bounds, "block", "left")))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "query_id", "rank", "vec_id", "score"
+    )
