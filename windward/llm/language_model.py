@@ -123,7 +123,7 @@ def score_texts(docs: DataFrame, model: np.ndarray) -> DataFrame:
     return rows.mapInArrow(score, schema)
 
 
-def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> DataFrame:
+def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999) -> DataFrame:
     """Every row of ``docs`` as struct ``doc``, with ``perplexity``, its language's ``limit`` and ``kept``.
 
     ``trusted`` holds the ``doc_id`` of trusted documents.  The limit of a language is

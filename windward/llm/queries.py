@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from windward.config import run_dir, table_path
 from windward.llm.html_text import extract_text
 from windward.llm.language_model import classify_quality
+from windward.llm.line_dedup import drop_repeated_lines
 from windward.llm.mixing import mixture_report
 from windward.llm.packing import pack_documents
 from windward.llm.quality_rules import judge_quality
@@ -74,3 +75,9 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 best matches of every embedding whose id is divisible by 20, among all embeddings."""
     vectors = _table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return nearest_vectors(vectors, vectors.where("id % 20 = 0"))
+
+
+def texts_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without later copies of runs of lines, and how many lines went."""
+    cleaned = drop_repeated_lines(_table(spark, root, "documents"))
+    return cleaned.select("doc.doc_id", F.col("kept_text").alias("text"), "n_removed")

@@ -25,7 +25,7 @@ _PIECES = re.compile(
     f" ?[{_LETTERS}]+(?=[.,{_WHITE}]|\\Z)| ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+"
 )
 _WORD = re.compile(f" [{_LETTERS}]+")
-_MOST_PIECES = 800_000
+_MOST_PIECES = 1_500_000
 _JOINED = 256
 
 
