@@ -101,7 +101,8 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
 def trusted_model(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Negative log probabilities by n-gram code, from all texts whose ``doc_id`` is in ``trusted``."""
     counts = np.zeros(SYMBOLS**ORDER, np.int64)
-    texts = docs.select("doc_id", "text").join(trusted.select("doc_id"), "doc_id", "left_semi")
+    # The ids grow with the corpus, so they are never broadcast.
+    texts = docs.select("doc_id", "text").join(trusted.select("doc_id").hint("merge"), "doc_id", "left_semi")
     for code, n in ngram_counts(texts).toLocalIterator():  # bounded by the number of possible n-grams
         counts[code] = n
     return -kneser_ney(counts.reshape([SYMBOLS] * ORDER)).astype(np.float32).reshape(-1)

@@ -42,9 +42,10 @@ def _ranked(positions: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _followed(positions: DataFrame, step: int) -> DataFrame:
-    """Add the rank that starts ``step`` lines later in the same text, as ``then``; positions without one go."""
+    """Pair each rank (``head``) with the one ``step`` lines later in its text (``then``); positions without one go."""
     ahead = Window.partitionBy(*_TEXT).orderBy("place").rangeBetween(step, step)
-    return positions.withColumn("then", F.max("rank").over(ahead)).where(F.col("then").isNotNull())
+    pairs = positions.select(*_TEXT, "place", F.col("rank").alias("head"), F.max("rank").over(ahead).alias("then"))
+    return pairs.where(F.col("then").isNotNull())
 
 
 def later_copies(docs: DataFrame, min_lines: int = 3) -> DataFrame:
@@ -60,7 +61,7 @@ def later_copies(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     positions, depth = _ranked(saved(hashed.distinct(), "lines"), ["a", "b"]), 1
     while depth < min_lines:
         step = min(depth, min_lines - depth)
-        positions, depth = _ranked(_followed(positions, step), ["rank", "then"]), depth + step
+        positions, depth = _ranked(_followed(positions, step), ["head", "then"]), depth + step
     at = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key", "place")
     first = positions.groupBy("rank").agg(F.min(at).alias("first"))
     copies = positions.join(first, "rank").where(at > F.col("first"))

@@ -1,16 +1,197 @@
 """Near-duplicate documents by an LSH forest of MinHash signatures.
 
-1. Documents with the same set of word shingles form a class; one represents it.
-2. Each representative gets a MinHash signature, cut into several trees.  A tree
-   sorts the documents by its part of the signature, so those with the longest
-   common prefix are neighbours.  Where many documents share a short prefix, longer
-   ones decide who is next to whom: the depth adapts to how dense a region is.
-3. Neighbours are candidates, and so is the pair of each document with the most
-   typical one of its region, which catches copies that are close to their original
-   but not to each other.
+1. Documents with the same set of word shingles form a class, and one stands for it.
+2. Each of these gets a MinHash signature, cut into several trees.  A tree sorts the
+   documents by its part of the signature, so those with the longest common prefix
+   are neighbours.  Where many share a short prefix, longer ones decide who is next
+   to whom: the depth adapts to how dense a region is.
+3. Each document and its next neighbours in every tree are candidates.  So are each
+   document and the most typical ones of its region, which finds copies that are
+   close to their original but not to each other.
 4. Candidates are confirmed on their full shingle sets, and links are followed to
    the smallest ``doc_id`` within reach.
 
-A group of *n* copies gives a number of candidates in proportion to *n*, never all
-its pairs.
+A group of *n* copies gives candidates in proportion to *n*, never all its pairs.
+Trees are sorted over the whole cluster by the full signature part, and neighbours
+are found along that order, so no region has to fit in one task.
 """
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from windward.llm.components import smallest_reachable
+from windward.llm.tables import saved
+from windward.llm.words import hash_words, mixed, slices, window_hashes
+
+TREES, DEPTH = 16, 6
+#: How many documents after it in a tree's order each one is compared with.
+NEIGHBOURS = 3
+#: Shared prefix from which documents are neighbours at all, and form a region.
+REGION = 2
+#: Pairs whose signatures agree this much less than the threshold are not worth confirming:
+#: five standard deviations of an estimate from all hash functions.
+SLACK = 0.18
+_SALTS = mixed(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64))
+_ODD = np.uint64(0xD6E8FEB86659FD93)
+
+
+def shingle_sets(hashes: np.ndarray, first: np.ndarray, width: int) -> list[np.ndarray]:
+    """Each text's sorted distinct shingles; a text of fewer words is one shingle, without words none."""
+    windows, sets = window_hashes(hashes, width), []
+    for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
+        if b - a >= width:
+            found = np.sort(windows[a : b - width + 1])
+            sets.append(found[np.concatenate([[True], found[1:] != found[:-1]])])
+        else:
+            sets.append(window_hashes(hashes[a:b], b - a) + np.uint64(b - a) if b > a else hashes[:0])
+    return sets
+
+
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """Per non-empty set, its least value under each of ``TREES * DEPTH`` hash functions, as 32 bits."""
+    values, starts = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
+    out = np.empty((len(sets), len(_SALTS)), np.uint32)
+    for k, salt in enumerate(_SALTS):
+        out[:, k] = np.minimum.reduceat((values ^ salt) * _ODD >> np.uint64(32), starts)
+    return out
+
+
+def _batches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[list, list[np.ndarray]]]:
+    """Ids and shingle sets of the texts that have words."""
+    for batch in slices(batches, "text", 2 << 20):
+        hashes, first, _, _ = hash_words(batch.column("text"), lower=True)
+        pairs = zip(batch.column("doc_id").to_pylist(), shingle_sets(hashes, first, width))
+        if pairs := [p for p in pairs if len(p[1])]:
+            yield tuple(map(list, zip(*pairs)))
+
+
+def _signed(docs: DataFrame, width: int) -> DataFrame:
+    """Per document with words: the size of its shingle set, a 128-bit digest of it, and its signature."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sets in _batches(batches, width):
+            digests = [[int(mixed(x + np.uint64(s)).sum().astype(np.int64)) for x in sets] for s in (0, 1)]
+            signed = [row.tobytes() for row in signatures(sets).astype(">u4")]
+            values = [pa.array(c, pa.int64()) for c in (ids, [len(x) for x in sets], *digests)]
+            names = ["doc_id", "n_shingles", "digest", "more", "signature"]
+            yield pa.RecordBatch.from_arrays([*values, pa.array(signed, pa.binary())], names=names)
+
+    schema = "doc_id long, n_shingles long, digest long, more long, signature binary"
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
+
+
+def _neighbours(trees: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of documents close to each other in the order ``(tree, key)`` with a common prefix."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            batch = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
+            keys = np.frombuffer(b"".join(batch["key"].to_pylist()), f"S{4 * REGION}").reshape(-1, DEPTH // REGION)[:, 0]
+            tree, ids = batch["tree"].to_numpy(), batch["doc_id"].to_numpy()
+            pairs = []
+            for step in range(1, NEIGHBOURS + 1):
+                same = (keys[:-step] == keys[step:]) & (tree[:-step] == tree[step:])
+                pairs.append(np.stack([ids[:-step][same], ids[step:][same]]))
+            a, b = np.concatenate(pairs, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+            last = batch.slice(max(len(ids) - NEIGHBOURS, 0)).to_batches()[0]
+
+    return trees.orderBy("tree", "key").mapInArrow(run, "a long, b long")
+
+
+def _with_typical(trees: DataFrame) -> DataFrame:
+    """Pairs of each document with its region's typical one: the first with the region's most frequent key."""
+    region = F.substring("key", 1, 4 * REGION).alias("region")
+    keys = trees.groupBy("tree", region, "key").agg(F.count("*").alias("n"), F.min("doc_id").alias("id"))
+    typical = keys.groupBy("tree", "region").agg(F.sum("n").alias("all"), F.max_by("id", F.struct("n", -F.col("id"))).alias("b"))
+    typical = typical.where("all > 1").select("tree", "region", "b")
+    return trees.select("tree", region, F.col("doc_id").alias("a")).join(typical, ["tree", "region"]).select("a", "b")
+
+
+def _agreeing(pairs: DataFrame, signed: DataFrame, share: float) -> DataFrame:
+    """Pairs whose sizes allow the similarity and whose signatures do not speak against it."""
+    of = lambda side: signed.select(F.col("doc_id").alias(side), F.struct("n_shingles", "signature").alias(f"of_{side}"))
+    both = pairs.join(of("a"), "a").join(of("b"), "b")
+    small, large = (f("of_a.n_shingles", "of_b.n_shingles") for f in (F.least, F.greatest))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (
+                np.frombuffer(b"".join(batch[c].to_pylist()), np.uint32).reshape(-1, TREES * DEPTH) for c in ("x", "y")
+            )
+            yield batch.select(["a", "b"]).filter(pa.array((x == y).mean(axis=1) >= share - SLACK))
+
+    likely = both.where(small >= F.lit(share) * large)
+    return likely.select("a", "b", F.col("of_a.signature").alias("x"), F.col("of_b.signature").alias("y")).mapInArrow(
+        run, "a long, b long"
+    )
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs whose full shingle sets have ``100 * intersection >= percent * union``."""
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    texts = docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi")
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sets in _batches(batches, width):
+            values = [pa.array(ids, pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays(values, names=["doc_id", "shingles"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked = []
+            for x, y in zip(batch["x"], batch["y"]):
+                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                both = np.sort(np.concatenate([x, y]))
+                common = int((both[1:] == both[:-1]).sum())
+                linked.append(100 * common >= percent * (len(both) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    sets = saved(texts.mapInArrow(build, "doc_id long, shingles binary"), "shingle-sets")
+    of = lambda side, name: sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(name))
+    return pairs.join(of("a", "x"), "a").join(of("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(
+        compare, "a long, b long"
+    )
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` per row of ``docs``.
+
+    Documents are linked if the sets of their ``width``-word shingles (ASCII letters
+    in lower case) overlap by ``percent`` of their union.  A text with fewer words is
+    one shingle.  Null and empty texts have none and are linked with nothing; neither
+    is a row without ``doc_id``, whose ``component_id`` is null and which is kept.
+    Rows that share a ``doc_id`` stay or go together.
+    """
+    signed = saved(_signed(docs, width), "signatures")
+    same = ["digest", "more", "n_shingles"]
+    classes = signed.where("doc_id IS NOT NULL").groupBy(*same).agg(
+        F.min("doc_id").alias("class"), F.min_by("signature", "doc_id").alias("signature")
+    )
+    classes = saved(classes, "shingle-classes")
+    first = classes.select(F.col("class").alias("doc_id"), "n_shingles", "signature").dropDuplicates(["doc_id"])
+    key = lambda tree: F.substring("signature", 4 * DEPTH * tree + 1, 4 * DEPTH)
+    keys = F.explode(F.array(*[F.struct(F.lit(t).alias("tree"), key(t).alias("key")) for t in range(TREES)]))
+    trees = first.select("doc_id", keys.alias("k")).select("doc_id", "k.tree", "k.key")
+    pairs = _neighbours(trees).union(_with_typical(trees)).where("a <> b")
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = saved(_agreeing(pairs, first, percent / 100), "near-pairs")
+    roots = smallest_reachable(_confirmed(pairs, docs, width, percent))
+    grouped = classes.join(roots, F.col("class") == F.col("id"), "left").select(
+        *same, F.coalesce("root", "class").alias("component_id")
+    )
+    own = signed.select("doc_id", *same).join(grouped, same).select("doc_id", "n_shingles", "component_id")
+    own = own.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.min("component_id").alias("component_id"))
+    return docs.select("doc_id").join(own, "doc_id", "left").select(
+        "doc_id",
+        F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce(F.col("doc_id") == F.coalesce("component_id", "doc_id"), F.lit(True)).alias("kept"),
+    )

@@ -12,6 +12,7 @@ from windward.llm.html_text import extract_text
 from windward.llm.language_model import classify_quality
 from windward.llm.line_dedup import drop_repeated_lines
 from windward.llm.mixing import mixture_report
+from windward.llm.near_duplicates import near_duplicates
 from windward.llm.packing import pack_documents
 from windward.llm.quality_rules import judge_quality
 from windward.llm.token_files import read_tokens, write_tokens
@@ -81,3 +82,8 @@ def texts_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text without later copies of runs of lines, and how many lines went."""
     cleaned = drop_repeated_lines(_table(spark, root, "documents"))
     return cleaned.select("doc.doc_id", F.col("kept_text").alias("text"), "n_removed")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose three-word shingles overlap by 85 percent or more."""
+    return near_duplicates(_table(spark, root, "documents"), width=3, percent=85)
