@@ -14,6 +14,7 @@ from windward.llm.line_dedup import drop_repeated_lines
 from windward.llm.mixing import mixture_report
 from windward.llm.near_duplicates import near_duplicates
 from windward.llm.packing import pack_documents
+from windward.llm.passage_dedup import drop_repeated_passages
 from windward.llm.quality_rules import judge_quality
 from windward.llm.token_files import read_tokens, write_tokens
 from windward.llm.vector_search import nearest_vectors
@@ -87,3 +88,9 @@ def texts_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose three-word shingles overlap by 85 percent or more."""
     return near_duplicates(_table(spark, root, "documents"), width=3, percent=85)
+
+
+def texts_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document an earlier one has in passages of 50 words, and a checksum of the rest."""
+    cleaned = drop_repeated_passages(_table(spark, root, "documents"))
+    return cleaned.select("doc.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
