@@ -198,7 +198,7 @@ class _Page:
                 self.tables[-1][-1].append("\n".join(flow.lines))
             return
         if name in _BLOCKS:
-            flow.line()
+            flow.line(kept=bool(self.kept and "".join(flow.words)))
             flow.gap |= name in _APART and not (name in ("ul", "ol") and len(self.lists) > 1)
         if name in ("ul", "ol", "menu") and self.lists:
             self.lists.pop()

@@ -124,22 +124,23 @@ def score_texts(docs: DataFrame, model: np.ndarray) -> DataFrame:
     return rows.mapInArrow(score, schema)
 
 
-def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999) -> DataFrame:
+def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999, slack: float = 1.2) -> DataFrame:
     """Every row of ``docs`` as struct ``doc``, with ``perplexity``, its language's ``limit`` and ``kept``.
 
-    ``trusted`` holds the ``doc_id`` of trusted documents.  The limit of a language is
-    the given quantile of its trusted texts' perplexities; a language without any
-    takes the limit of all trusted texts together.  Short texts are drawn towards the
+    ``trusted`` holds the ``doc_id`` of trusted documents.  A quarter of them is held out
+    from the model.  The limit of a language is the given quantile of their perplexities,
+    times ``slack``; a language without any takes that of all held-out texts together.  Short texts are drawn towards the
     usual perplexity, so that chance does not reject them; null and empty texts sit
     exactly there and are kept.  Without any trusted text, everything is kept.
     """
     trusted = trusted.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
-    model = trusted_model(docs, trusted)
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    model = trusted_model(docs, trusted.where(~held_out))
     known = score_texts(docs.select("doc_id", "lang", "text"), model).select("doc.doc_id", "doc.lang", "n_symbols", "surprise")
-    known = saved(known.join(trusted, "doc_id", "left_semi"), "trusted-scores")
+    known = saved(known.join(trusted.where(held_out), "doc_id", "left_semi"), "trusted-scores")
     usual = known.agg(F.sum("surprise") / F.sum("n_symbols")).first()[0] or 0.0
     steady = F.exp((F.col("surprise") + STEADY * usual) / (F.col("n_symbols") + STEADY))
-    limit = F.percentile_approx(steady, quantile, 10_000)
+    limit = slack * F.percentile_approx(steady, quantile, 10_000)
     overall = known.agg(limit).first()[0]
     limits = saved(known.groupBy("lang").agg(limit.alias("limit")), "language-limits")
     judged = score_texts(docs, model).withColumn("perplexity", steady)

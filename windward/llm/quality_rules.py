@@ -22,6 +22,8 @@ from windward.llm.text import SEPARATORS, words
 
 GOOD, POOR, ABSTAIN = 1, -1, 0
 VOTES = (POOR, ABSTAIN, GOOD)
+#: A rule is assumed to call at most this share of good texts poor.
+FALSE_ALARMS = 0.005
 
 #: Per rule: its measure as SQL, up to which value it votes "good", and from which it votes "poor".
 RULES: dict[str, tuple[str, float, float]] = {
@@ -113,8 +115,13 @@ def fit_votes(counts: dict[tuple[int, ...], int], n_rules: int, rounds: int = 20
         sizes = [1 + sum(n * belongs[v][k] for v, n in counts.items()) for k in range(n_rules + 1)]
         voted = lambda k, r, vote: 1 / 3 + sum(n * belongs[v][k] for v, n in counts.items() if v[r] == vote)
         shares = [[[log(voted(k, r, x) / sizes[k]) for x in VOTES] for r in range(n_rules)] for k in range(n_rules + 1)]
+        for of_rule in shares[0]:
+            of_rule[0] = min(of_rule[0], log(FALSE_ALARMS))
         terms = [
-            [[log(sizes[k] / sizes[0])], *[[a - b if x else 0.0 for a, b, x in zip(shares[k][r], shares[0][r], VOTES)] for r in range(n_rules)]]
+            [
+                [log(sizes[k] / sizes[0])],
+                *[[a - b if x else 0.0 for a, b, x in zip(shares[k][r], shares[0][r], VOTES)] for r in range(n_rules)],
+            ]
             for k in range(1, n_rules + 1)
         ]
         moved = 0.0
