@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from windward.operators.graph import connected_components
 from windward.functions.geo import EARTH_RADIUS_NM
 from windward.operators.identity import boat_identities
 from windward.operators.proximity import proximity_groups
@@ -95,3 +96,9 @@ def test_proximity_matches_brute_force(spark, request, which):
                 want.add(b + (f, first[2], first[3], len(members)))
     got = {tuple(r) for r in proximity_groups(silver).collect()}
     assert got == want
+
+
+def test_long_chain_is_one_component(spark):
+    nodes = spark.range(0, 400)
+    edges = spark.range(0, 399).selectExpr("id AS src", "id + 1 AS dst")
+    assert [r[0] for r in connected_components(nodes, edges).select("component").distinct().collect()] == [0]

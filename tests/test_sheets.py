@@ -29,7 +29,7 @@ def test_layouts(spark):
     assert frames["a.xlsx"]["arrival_layout"] and frames["a.xlsx"]["header_row"] == 8
     assert (frames["a.xlsx"]["body_first"], frames["a.xlsx"]["body_last"]) == (10, 12)
     assert frames["n.xlsx"]["arrival_layout"] and not frames["n.xlsx"]["marker_found"] and frames["n.xlsx"]["header_row"] == 3
-    assert not frames["l.xlsx"]["arrival_layout"] and frames["l.xlsx"]["marker_found"] and frames["l.xlsx"]["header_row"] == 3
+    assert not frames["l.xlsx"]["arrival_layout"] and not frames["l.xlsx"]["marker_found"] and frames["l.xlsx"]["header_row"] == 3
     assert frames["s.xlsx"]["status"] == "no_body"
     bronze = sheets.sheets_to_bronze(df).collect()
     per_file = {}

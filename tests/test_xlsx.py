@@ -1,3 +1,5 @@
+from windward.sources import xlsx
+import pandas as pd
 from tests.sheet_builders import ordinary_sheet, xlsx_bytes
 from windward.operators.staging import convert_workbooks, staging_inventory
 from windward.sources.xlsx import decode_workbook, decode_workbooks
@@ -40,3 +42,10 @@ def test_convert_and_inventory(spark):
     assert inv["staging/R-D_leaderboard_20251102_140000.xlsx"]["readable"] is False
     assert inv["staging/R-D_leaderboard_20251102_180000.XLSX"]["is_workbook"] is False
     assert inv["staging/README.txt"]["file_ts"] is None
+
+
+def test_sheet_without_cells_opens_but_gives_no_rows(spark, monkeypatch):
+    frames = []
+    monkeypatch.setattr("windward.sources.xlsx.decode_workbook", lambda content: [])
+    frames += xlsx._decode_batches([pd.DataFrame({"file_name": ["a.xlsx"], "content": [b""]})])
+    assert [(f["row_idx"][0], f["error"][0]) for f in frames] == [(None, None)]

@@ -1,11 +1,10 @@
-"""Connected components by iterative minimum-label propagation.
-
-Every node starts labelled with its own id; each round, a node takes the
-smallest label among itself and its neighbours, until no label changes.
-Rounds are joins plus grouped minima (partial aggregation, so a hub node
-is combined map-side), and the label table is checkpointed every round to
-the session's checkpoint folder to keep the plan short and survive lost
-executors.  The number of rounds grows with the graph's diameter.
+"""Connected components in a number of rounds that grows with the logarithm of the diameter.
+
+A round links each node's larger neighbours, and then its smaller ones, to the
+smallest node among them.  Both steps keep every component whole, and they end in
+stars around the smallest nodes.  Minima are combined map-side, so a hub node does
+not gather its neighbours first, and the links are checkpointed every round to the
+session's checkpoint folder, which keeps plans short and survives lost executors.
 """
 
 from __future__ import annotations
@@ -22,26 +21,25 @@ def _ensure_checkpoint_dir(df: DataFrame) -> None:
         sc.setCheckpointDir(shared_dir(df.sparkSession))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
     ``nodes``: one column ``id`` (BIGINT, distinct).  ``edges``: ``src`` and
     ``dst`` ids, taken as undirected.  Returns ``(id, component)``.
     """
     _ensure_checkpoint_dir(nodes)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("id", F.col("id").alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
-            F.min("component").alias("offer")
-        )
-        updated = (
-            labels.join(offered, "id", "left")
-            .select("id", "component", F.least("component", F.coalesce("offer", "component")).alias("next"))
-            .checkpoint()
-        )
-        if updated.where(F.col("next") < F.col("component")).isEmpty():
-            return updated.select("id", F.col("next").alias("component"))
-        labels = updated.select("id", F.col("next").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    links = edges.where("src <> dst").selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
+    links = links.distinct().checkpoint()
+    while True:
+        both = links.unionByName(links.selectExpr("dst AS src", "src AS dst"))
+        least = both.groupBy("src").agg(F.min("dst").alias("low")).selectExpr("src", "least(src, low) AS low")
+        larger = both.join(least, "src").where("dst > src AND dst <> low").selectExpr("dst AS src", "low AS dst")
+        larger = larger.distinct().checkpoint()
+        least = larger.groupBy("src").agg(F.min("dst").alias("low"))
+        smaller = larger.join(least, "src").where("dst <> low").selectExpr("dst AS src", "low AS dst")
+        found = smaller.unionByName(least.selectExpr("src", "low AS dst")).distinct().checkpoint()
+        if found.exceptAll(links).isEmpty() and links.exceptAll(found).isEmpty():
+            break
+        links = found
+    labels = found.selectExpr("src AS id", "dst AS component")
+    return nodes.select("id").join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))

@@ -88,8 +88,8 @@ def landed_snapshots(attempts: DataFrame) -> DataFrame:
     marked = log.withColumn("_first", first).where(F.col("_first").isNotNull())
     failed_before = (~F.coalesce(ok, F.lit(False))) & (F.col("attempted_at") < F.col("_first"))
     return marked.groupBy("file_name").agg(
-        F.min("series_id").alias("series_id"),
-        F.min("file_ts").alias("file_ts"),
+        F.min(F.when(ok, F.col("series_id"))).alias("series_id"),
+        F.min(F.when(ok, F.col("file_ts"))).alias("file_ts"),
         F.first("_first").alias("first_success_at"),
         F.min_by("n_bytes", F.when(ok, F.struct("attempted_at", "attempt_id"))).alias("n_bytes"),
         F.count_if(ok).alias("successes"),

@@ -65,7 +65,7 @@ def framed_rows(sheet_rows: DataFrame) -> DataFrame:
         .withColumn("_versions", F.count(F.lit(1)).over(by_slot))
     )
     step2 = (
-        step1.withColumn("marker_found", F.col("_marker_row").isNotNull())
+        step1.withColumn("marker_found", F.col("arrival_layout") & F.col("_marker_row").isNotNull())
         .withColumn(
             "header_row",
             F.when(F.col("arrival_layout") & F.col("marker_found"), F.col("_marker_row")).otherwise(

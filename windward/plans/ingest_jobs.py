@@ -50,7 +50,7 @@ def snapshot_completeness(spark: SparkSession, root: str) -> DataFrame:
     return ingest.snapshot_completeness(*[read_table(spark, root, n) for n in names])
 
 
-def fetch_snapshots(spark: SparkSession, root: str, parallelism: int = 8) -> DataFrame:
+def fetch_snapshots(spark: SparkSession, root: str, parallelism: int | None = None) -> DataFrame:
     """Fetch every pending snapshot once; returns the attempt rows (no bodies)."""
     fetched = http.fetch_snapshots(pending_snapshots(spark, root), parallelism=parallelism)
     return fetched.drop("content")

@@ -47,8 +47,11 @@ def http_get(url: str, timeout: float = 30.0) -> tuple[int | None, bytes | None,
         return None, None, f"{type(e).__name__}: {e}"
 
 
-def fetch_snapshots(pending: DataFrame, fetcher: Callable = http_get, parallelism: int = 8) -> DataFrame:
-    """Fetch every pending ``(series_id, file_ts, url, file_name)`` row once."""
+def fetch_snapshots(pending: DataFrame, fetcher: Callable = http_get, parallelism: int | None = None) -> DataFrame:
+    """Fetch every pending ``(series_id, file_ts, url, file_name)`` row once.
+
+    ``parallelism`` is the number of simultaneous requests, by default one per core of the cluster.
+    """
 
     def fetch(batches):
         for batch in batches:
@@ -69,7 +72,7 @@ def fetch_snapshots(pending: DataFrame, fetcher: Callable = http_get, parallelis
             yield pd.DataFrame(out)
 
     cols = pending.select("series_id", "file_ts", "url", "file_name")
-    return cols.repartition(parallelism).mapInPandas(fetch, FETCH_SCHEMA)
+    return cols.repartition(parallelism or pending.sparkSession.sparkContext.defaultParallelism).mapInPandas(fetch, FETCH_SCHEMA)
 
 
 def landed_workbooks(fetched: DataFrame) -> DataFrame:

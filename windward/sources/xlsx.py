@@ -129,8 +129,8 @@ def decode_workbook(content: bytes) -> list[list[str | None]]:
 
 def _decode_batches(batches):
     for batch in batches:
-        out = {"file_name": [], "row_idx": [], "cells": [], "error": []}
         for name, content in zip(batch["file_name"], batch["content"]):
+            out = {"file_name": [], "row_idx": [], "cells": [], "error": []}
             try:
                 grid = decode_workbook(content)
             except Exception as e:  # a corrupt archive is reported, not fatal
@@ -138,13 +138,14 @@ def _decode_batches(batches):
                 out["row_idx"].append(None)
                 out["cells"].append(None)
                 out["error"].append(f"{type(e).__name__}: {e}"[:500])
+                yield pd.DataFrame(out)
                 continue
-            for i, row in enumerate(grid):
+            for i, row in enumerate(grid) if grid else [(None, None)]:  # an empty sheet still says that it opens
                 out["file_name"].append(name)
                 out["row_idx"].append(i)
                 out["cells"].append(row)
                 out["error"].append(None)
-        yield pd.DataFrame(out)
+            yield pd.DataFrame(out)
 
 
 def decode_all(workbooks: DataFrame) -> DataFrame:
@@ -170,7 +171,7 @@ def decode_workbooks(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
     archives are expensive to re-read.
     """
     decoded = decode_all(staged_workbooks(listing))
-    rows = decoded.where(F.col("error").isNull()).select(
+    rows = decoded.where(F.col("error").isNull() & F.col("row_idx").isNotNull()).select(
         "file_name", race_of("file_name").alias("race"), "row_idx", "cells"
     )
     bad = decoded.where(F.col("error").isNotNull()).select("file_name", "error")
