@@ -11,7 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from windward.functions.keys import key_in_name, object_name, series_of, snapshot_key, snapshot_time, snapshot_url
+from windward.functions.keys import (
+    KEY_PATTERN,
+    bronze_name,
+    key_epoch_seconds,
+    key_in_name,
+    object_name,
+    series_of,
+    snapshot_key,
+    snapshot_time,
+    snapshot_url,
+)
 
 OK_STATUS = 200
 
@@ -185,3 +195,43 @@ def snapshot_completeness(
         out = out.join(stage, "series", "left")
     counts = ["expected", "landed", "staged", "decoded", "bronze", "silver"]
     return out.select("series_id", "series", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+
+
+def snapshot_latency(race_series: DataFrame, attempts: DataFrame, load_marks: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per calendar slot, when it landed and when it was loaded, with the hours each step took.
+
+    A slot counts as loaded at the first recorded waterline of its series at or above
+    its key, provided that silver holds its file.  Each mark covers the keys above the
+    next lower one, so every slot meets one mark.
+    """
+    manifest = fetch_manifest(race_series)
+    landed = landed_snapshots(attempts).select("file_name", F.col("first_success_at").alias("landed_at"))
+    valid = load_marks.where(F.col("waterline").rlike(KEY_PATTERN))
+    per_key = valid.groupBy("series_id", "waterline").agg(F.min("written_at").alias("written_at"))
+    # The earliest write at or above each key: a running minimum from the highest key down.
+    downward = Window.partitionBy("series_id").orderBy(F.desc("waterline"))
+    marks = per_key.select(
+        F.col("series_id").alias("_series_id"),
+        F.col("waterline").alias("_to"),
+        F.coalesce(F.lead("waterline").over(downward), F.lit("")).alias("_from"),
+        F.min("written_at").over(downward).alias("_loaded_at"),
+    )
+    in_silver = silver.select(F.col("file_name").alias("_csv")).distinct()
+    covers = (
+        (F.col("series_id") == F.col("_series_id")) & (F.col("file_ts") > F.col("_from")) & (F.col("file_ts") <= F.col("_to"))
+    )
+    slots = (
+        manifest.join(landed, "file_name", "left")
+        .join(in_silver, bronze_name("file_name") == F.col("_csv"), "left")
+        .join(marks, covers, "left")
+        .withColumn("loaded_at", F.when(F.col("_csv").isNotNull(), F.col("_loaded_at")))
+    )
+    landed_s, loaded_s = (F.unix_micros(c) / 1e6 for c in ("landed_at", "loaded_at"))
+    return slots.select(
+        "series_id",
+        "file_ts",
+        "landed_at",
+        "loaded_at",
+        ((landed_s - key_epoch_seconds("file_ts")) / 3600).alias("fetch_hours"),
+        ((loaded_s - landed_s) / 3600).alias("load_hours"),
+    )

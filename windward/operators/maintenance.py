@@ -9,7 +9,7 @@ from windward.config import INITIAL_WATERLINE
 from windward.functions.keys import series_of, snapshot_time
 from windward.operators.silver_view import is_valid
 from windward.operators.bronze_typing import bronze_to_silver
-from windward.schemas import HEADING_COLUMNS, SILVER_COLUMNS
+from windward.schemas import HEADING_COLUMNS, MEASURE_COLUMNS, SILVER_COLUMNS
 
 
 def dedupe_silver(silver: DataFrame) -> DataFrame:
@@ -85,6 +85,30 @@ def upsert_from_bronze(target: DataFrame, bronze: DataFrame) -> DataFrame:
     return upsert_silver(target, bronze_to_silver(bronze, INITIAL_WATERLINE))
 
 
-def with_series(silver: DataFrame) -> DataFrame:
-    """Silver rows in output order plus ``series``, for the series layout."""
-    return silver.select(*SILVER_COLUMNS).withColumn("series", series_of("file_name"))
+def quality_trend(silver: DataFrame) -> DataFrame:
+    """Per series and day, the shares of NaN coordinates and of null measures."""
+    nans = sum(F.isnan(c).cast("int") for c in ("latitude", "longitude"))
+    nulls = sum(F.col(c).isNull().cast("int") for c in MEASURE_COLUMNS)
+    day = F.to_date(F.substring("file_ts", 1, 8), "yyyyMMdd")
+    return dedupe_silver(silver).groupBy(series_of("file_name").alias("series"), day.alias("day")).agg(
+        F.count(F.lit(1)).alias("reports"),
+        (F.sum(nans) / (2 * F.count(F.lit(1)))).alias("nan_coordinates"),
+        (F.sum(nulls) / (len(MEASURE_COLUMNS) * F.count(F.lit(1)))).alias("null_measures"),
+    )
+
+
+def newest_layers(layers: list[tuple[str, DataFrame]]) -> DataFrame:
+    """The distinct silver rows of every snapshot from the newest layer that has it.
+
+    ``layers`` lists ``(name, typed rows)`` from newest to oldest.  A snapshot is taken
+    whole from one layer, named in ``layer``, even if an older one lists more boats.
+    """
+    ranked = [
+        rows.select(*SILVER_COLUMNS, F.lit(age).alias("_age"), F.lit(name).alias("layer"))
+        for age, (name, rows) in enumerate(layers)
+    ]
+    every = ranked[0]
+    for rows in ranked[1:]:
+        every = every.unionByName(rows)
+    newest = every.groupBy("file_name").agg(F.min("_age").alias("_age"))
+    return every.join(newest, ["file_name", "_age"], "left_semi").select(*SILVER_COLUMNS, "layer").dropDuplicates()

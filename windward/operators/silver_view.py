@@ -60,13 +60,4 @@ def boat_order_key() -> Column:
     return F.struct(*parts)
 
 
-def boat_join(left: DataFrame, right: DataFrame, extra=(), how: str = "inner") -> DataFrame:
-    """Join on the boat key (and ``extra`` columns) with null-safe equality."""
-    cond = None
-    for c in list(BOAT_KEY) + list(extra):
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return left.join(right, cond, how)
-
-
 BOAT = BOAT_KEY

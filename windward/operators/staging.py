@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from windward.functions.keys import key_in_name, object_name
 from windward.operators.sheets import sheets_to_bronze
-from windward.sources.xlsx import decode_workbooks, readability
+from windward.sources.tables import stored
+from windward.sources.xlsx import decode_workbooks, inspect_files
 
 
 def convert_workbooks(listing: DataFrame) -> DataFrame:
@@ -19,33 +20,22 @@ def convert_workbooks(listing: DataFrame) -> DataFrame:
 def staging_inventory(listing: DataFrame) -> DataFrame:
     """Every staged file: key, whether it is a workbook that opens, and copies.
 
-    Copies are found by a content digest computed in the JVM; the smallest
-    other path with the same bytes comes from two aggregations per digest
-    (smallest path, then smallest path other than it), so a large group of
+    The bodies are read once, for a digest and a trial decode; the rest works on that
+    small table.  The smallest other path with the same bytes comes from two aggregations
+    per digest (smallest path, then smallest path other than it), so a large group of
     copies is combined map-side rather than gathered in one task.
     """
-    base = listing.select(
+    files = stored(inspect_files(listing), "staged-files")
+    first = files.groupBy("digest").agg(F.min("path").alias("_p1"))
+    with_first = files.join(first, "digest")
+    second = with_first.where(F.col("path") != F.col("_p1")).groupBy("digest").agg(F.min("path").alias("_p2"))
+    name = object_name("path")
+    return with_first.join(second, "digest", "left").select(
         "path",
-        object_name("path").alias("file_name"),
+        name.alias("file_name"),
         F.col("path").endswith(".xlsx").alias("is_workbook"),
+        key_in_name(name, ".xlsx").alias("file_ts"),
         "length",
-        F.sha2("content", 256).alias("_digest"),
-    ).withColumn("file_ts", key_in_name("file_name", ".xlsx"))
-    first = base.groupBy("_digest").agg(F.min("path").alias("_p1"))
-    with_first = base.join(first, "_digest")
-    second = (
-        with_first.where(F.col("path") != F.col("_p1")).groupBy("_digest").agg(F.min("path").alias("_p2"))
-    )
-    copies = with_first.join(second, "_digest", "left").withColumn(
-        "same_as", F.when(F.col("path") == F.col("_p1"), F.col("_p2")).otherwise(F.col("_p1"))
-    )
-    out = copies.join(readability(listing), "path", "left")
-    return out.select(
-        "path",
-        "file_name",
-        "is_workbook",
-        "file_ts",
-        "length",
-        (F.col("is_workbook") & F.coalesce(F.col("readable"), F.lit(False))).alias("readable"),
-        "same_as",
+        "readable",
+        F.when(F.col("path") == F.col("_p1"), F.col("_p2")).otherwise(F.col("_p1")).alias("same_as"),
     )

@@ -7,7 +7,7 @@ from what is actually stored; an empty batch never moves it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windward.config import INITIAL_WATERLINE
@@ -20,6 +20,19 @@ def silver_marks(silver: DataFrame) -> DataFrame:
     return silver.groupBy(series_of("file_name").alias("series")).agg(F.max("file_ts").alias("waterline"))
 
 
+def newer_rows(rows: DataFrame, marks: DataFrame, name: Column) -> DataFrame:
+    """Rows of snapshots newer than their series' waterline.
+
+    ``name`` is the bronze name (``.csv``) of a row's snapshot; names without a key
+    are dropped.  Apply it to the raw input: only file names are looked at, so old
+    snapshots cost neither decoding nor framing.  A series missing from ``marks``
+    starts from the initial waterline.
+    """
+    marks = marks.select(F.col("series").alias("_series"), F.col("waterline").alias("_waterline"))
+    newer = key_in_name(name) > F.coalesce("_waterline", F.lit(INITIAL_WATERLINE))
+    return rows.join(marks, series_of(name) == F.col("_series"), "left").where(newer).drop("_series", "_waterline")
+
+
 def current_waterline(race_series: DataFrame, silver: DataFrame) -> DataFrame:
     """Each configured series' waterline, initial when silver has none."""
     return (

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from windward.config import run_dir
 from windward.operators import ingest
+from windward.plans import downloads
 from windward.sources import http
 from windward.sources.tables import read_table
 
@@ -56,18 +58,19 @@ def fetch_snapshots(spark: SparkSession, root: str, parallelism: int | None = No
     return fetched.drop("content")
 
 
-def ingest_snapshots(spark: SparkSession, root: str, staging_table: str | None = None) -> DataFrame:
-    """Manifest, pending snapshots, bulk fetch, and landing of the bytes.
+def ingest_snapshots(spark: SparkSession, root: str, download_dir: str | None = None) -> DataFrame:
+    """Manifest, pending snapshots, bulk fetch and landing, as one download run.
 
-    The fetch result is written once to a folder under the shared
-    checkpoint folder (so task retries never repeat requests for the data
-    we keep); successful bodies are appended to ``staging_table`` (default:
-    a fresh folder there), which is never overwritten.  Returns the
-    attempts of this run.
+    ``download_dir`` keeps the attempts and workbooks of all runs (default: a fresh
+    shared folder), so a snapshot that landed in an earlier run is not fetched again.
+    Returns the attempts of this run.
     """
-    base = run_dir(spark, "ingest")
-    fetched = http.fetch_snapshots(pending_snapshots(spark, root))
-    fetched.write.parquet(f"{base}/attempts")
-    attempts = spark.read.parquet(f"{base}/attempts")
-    http.landed_workbooks(attempts).write.mode("append").parquet(staging_table or f"{base}/staging")
-    return attempts.drop("content")
+    manifest = ingest.fetch_manifest(read_table(spark, root, "race_series"))
+    download_dir = download_dir or run_dir(spark, "downloads")
+    run = downloads.download_pending(manifest, read_table(spark, root, "fetch_attempts"), download_dir)
+    return downloads.read_attempts(spark, download_dir).where(F.col("run") == F.lit(run))
+
+
+def snapshot_latency(spark: SparkSession, root: str) -> DataFrame:
+    names = ["race_series", "fetch_attempts", "load_marks", "silver_reports"]
+    return ingest.snapshot_latency(*[read_table(spark, root, n) for n in names])

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from windward.functions.keys import bronze_name
 from windward.operators import sheets
-from windward.operators.bronze_typing import bronze_to_silver_per_series
-from windward.operators.waterline import silver_marks
-from windward.sources.tables import read_table
+from windward.operators.bronze_typing import bronze_to_silver
+from windward.operators.waterline import newer_rows, silver_marks
+from windward.sources.tables import read_table, stored
 
 
 def _sheets(spark: SparkSession, root: str) -> DataFrame:
@@ -40,6 +41,6 @@ def retirements(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_silver(spark: SparkSession, root: str) -> DataFrame:
     """Decoded sheets to new silver rows, each series after its own waterline."""
-    bronze = sheets.sheets_to_bronze(_sheets(spark, root))
-    marks = silver_marks(read_table(spark, root, "silver_reports"))
-    return bronze_to_silver_per_series(bronze, marks)
+    marks = stored(silver_marks(read_table(spark, root, "silver_reports")), "waterlines")
+    newer = newer_rows(_sheets(spark, root), marks, bronze_name("file_name"))
+    return bronze_to_silver(sheets.sheets_to_bronze(newer))

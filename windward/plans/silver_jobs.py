@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from windward.config import run_dir
 from windward.operators import identity, maintenance, proximity, standings, summaries, tracks
+from windward.operators.bronze_typing import bronze_to_silver
+from windward.operators.sheets import sheets_to_bronze
+from windward.operators.staging import convert_workbooks
 from windward.plans import loads
-from windward.sources.tables import read_table
+from windward.schemas import SILVER_COLUMNS, SILVER_SCHEMA
+from windward.sources.tables import read_table, stored
 
 
 def _silver(spark: SparkSession, root: str) -> DataFrame:
@@ -125,3 +130,30 @@ def proximity_groups(spark: SparkSession, root: str) -> DataFrame:
 def migrate_silver_layout(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite silver by series and key into a fresh shared folder and read it back."""
     return loads.migrate_layout(spark, _silver(spark, root), run_dir(spark, "silver-by-series"))
+
+
+def silver_quality_trend(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.quality_trend(_silver(spark, root))
+
+
+def rebuild_silver(spark: SparkSession, root: str) -> DataFrame:
+    """The complete silver history rebuilt from every layer, written to a new folder.
+
+    The current silver is only read.  Raises if a snapshot of any layer is missing
+    from the result, so the new history can replace the old one without a further check.
+    """
+    layers = [
+        ("staging", bronze_to_silver(stored(convert_workbooks(read_table(spark, root, "staged_workbooks")), "converted"))),
+        ("sheets", bronze_to_silver(stored(sheets_to_bronze(read_table(spark, root, "sheet_rows")), "converted"))),
+        ("bronze", bronze_to_silver(read_table(spark, root, "bronze_reports"))),
+        ("silver", _silver(spark, root)),
+    ]
+    path = run_dir(spark, "rebuilt-silver")
+    maintenance.newest_layers(layers).repartition("file_ts", "file_name").write.partitionBy("file_ts").parquet(path)
+    schema = T.StructType(SILVER_SCHEMA.fields + [T.StructField("layer", T.StringType())])
+    rebuilt = spark.read.schema(schema).parquet(path).select(*SILVER_COLUMNS, "layer")
+    present = rebuilt.select("file_name").distinct()
+    for name, rows in layers:
+        if not rows.select("file_name").distinct().join(present, "file_name", "left_anti").isEmpty():
+            raise RuntimeError(f"snapshots of layer {name} are missing from the rebuilt silver")
+    return rebuilt

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from windward.config import run_dir
+from windward.functions.keys import bronze_name, object_name
 from windward.operators import staging
-from windward.operators.bronze_typing import bronze_to_silver_per_series
-from windward.operators.waterline import silver_marks
-from windward.sources.tables import read_table
+from windward.operators.bronze_typing import bronze_to_silver
+from windward.operators.waterline import newer_rows, silver_marks
+from windward.plans import staged_load
+from windward.sources.tables import read_table, stored
 from windward.sources.xlsx import decode_workbooks as decode
 
 
@@ -30,5 +33,12 @@ def staging_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def staging_to_silver(spark: SparkSession, root: str) -> DataFrame:
     """Staged workbooks to new silver rows, each series after its own waterline."""
-    bronze = staging.convert_workbooks(_staged(spark, root))
-    return bronze_to_silver_per_series(bronze, silver_marks(read_table(spark, root, "silver_reports")))
+    marks = stored(silver_marks(read_table(spark, root, "silver_reports")), "waterlines")
+    newer = newer_rows(_staged(spark, root), marks, bronze_name(object_name("path")))
+    return bronze_to_silver(staging.convert_workbooks(newer))
+
+
+def load_staged_snapshots(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load all staged workbooks into the stores under ``target`` (default: a fresh shared folder)."""
+    silver = read_table(spark, root, "silver_reports")
+    return staged_load.load_staged_snapshots(_staged(spark, root), silver, target or run_dir(spark, "staged-load")).report

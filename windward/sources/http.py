@@ -55,8 +55,8 @@ def fetch_snapshots(pending: DataFrame, fetcher: Callable = http_get, parallelis
 
     def fetch(batches):
         for batch in batches:
-            out = {f.name: [] for f in FETCH_SCHEMA.fields}
             for row in batch.itertuples(index=False):
+                out = {f.name: [] for f in FETCH_SCHEMA.fields}
                 started = dt.datetime.now(dt.timezone.utc)
                 status, body, error = fetcher(row.url)
                 landed = status == OK_STATUS
@@ -69,7 +69,7 @@ def fetch_snapshots(pending: DataFrame, fetcher: Callable = http_get, parallelis
                 out["error"].append(None if landed else (error or f"HTTP {status}"))
                 out["n_bytes"].append(len(body) if landed and body is not None else None)
                 out["content"].append(body if landed else None)
-            yield pd.DataFrame(out)
+                yield pd.DataFrame(out)  # one body at a time in memory
 
     cols = pending.select("series_id", "file_ts", "url", "file_name")
     return cols.repartition(parallelism or pending.sparkSession.sparkContext.defaultParallelism).mapInPandas(fetch, FETCH_SCHEMA)

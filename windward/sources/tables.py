@@ -1,12 +1,38 @@
-"""Reading the pipeline's tables from a folder of Parquet files."""
+"""Reading and keeping tables as folders of Parquet files."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from windward.config import table_path
+from windward.config import run_dir, table_path
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Table ``name`` stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(table_path(root, name))
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing was ever written there.
+
+    Any other failure to open it is raised: a store that cannot be read is not an empty one.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a fresh shared folder and read back.
+
+    Later steps neither recompute it nor guess its size, so Spark broadcasts it in
+    joins when it is small and shuffles it when it is not.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

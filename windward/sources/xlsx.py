@@ -10,6 +10,7 @@ archive is opened exactly once.  An unreadable archive yields one row with
 
 from __future__ import annotations
 
+import hashlib
 import io
 import posixpath
 import re
@@ -178,8 +179,22 @@ def decode_workbooks(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, bad
 
 
-def readability(listing: DataFrame) -> DataFrame:
-    """``(path, readable)`` for every staged ``.xlsx`` workbook."""
-    workbooks = listing.where(F.col("path").endswith(".xlsx")).select(F.col("path").alias("file_name"), "content")
-    decoded = decode_all(workbooks)
-    return decoded.groupBy(F.col("file_name").alias("path")).agg(F.bool_and(F.col("error").isNull()).alias("readable"))
+def _inspect_batches(batches):
+    for batch in batches:
+        readable = []
+        for path, content in zip(batch["path"], batch["content"]):
+            try:
+                readable.append(path.endswith(".xlsx") and decode_workbook(content) is not None)
+            except Exception:  # a corrupt archive is reported, not fatal
+                readable.append(False)
+        digests = [hashlib.sha256(content).hexdigest() for content in batch["content"]]
+        yield pd.DataFrame({"path": batch["path"], "length": batch["length"], "digest": digests, "readable": readable})
+
+
+def inspect_files(listing: DataFrame) -> DataFrame:
+    """``(path, length, digest, readable)`` of every staged file, reading each body once.
+
+    ``readable`` is true for ``.xlsx`` workbooks whose first worksheet opens, an empty one included.
+    """
+    schema = "path string, length long, digest string, readable boolean"
+    return listing.select("path", "length", "content").mapInPandas(_inspect_batches, schema)
