@@ -112,3 +112,43 @@ def newest_layers(layers: list[tuple[str, DataFrame]]) -> DataFrame:
         every = every.unionByName(rows)
     newest = every.groupBy("file_name").agg(F.min("_age").alias("_age"))
     return every.join(newest, ["file_name", "_age"], "left_semi").select(*SILVER_COLUMNS, "layer").dropDuplicates()
+
+
+def snapshot_corrections(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Boats whose values differ between two versions of the same snapshots.
+
+    A boat's values are compared column by column as sets over its rows in ``old`` and
+    in ``new``, so repeated rows change nothing.  Coordinates count to 4 decimals and
+    ranks without a final ``.0``.
+    """
+    boat = ["file_name", "nation", "sail", "sailor"]
+    fields = [c for c in SILVER_COLUMNS if c not in boat + ["race", "file_ts"]]
+    values = {c: F.col(c) for c in fields} | {
+        "rank": F.regexp_replace("rank", r"\.0$", ""),
+        "latitude": F.round(F.col("latitude").cast("double"), 4),
+        "longitude": F.round(F.col("longitude").cast("double"), 4),
+    }
+
+    def side(rows: DataFrame, is_new: bool) -> DataFrame:
+        return rows.select(*boat, *[values[c].alias(c) for c in fields], F.lit(is_new).alias("_new")).dropDuplicates()
+
+    # Structs keep a null value as a member of its set.
+    sets = [
+        F.array_sort(F.collect_set(F.when(F.col("_new") == is_new, F.struct(c)))).alias(f"{c}_{is_new}")
+        for c in fields
+        for is_new in (False, True)
+    ]
+    rows = side(old, False).unionByName(side(new, True))
+    both = rows.groupBy("file_name").agg(F.count_distinct("_new").alias("_n")).where(F.col("_n") == 2)
+    boats = rows.join(both, "file_name", "left_semi").groupBy(*boat).agg(
+        F.bool_or("_new").alias("_in_new"), F.bool_or(~F.col("_new")).alias("_in_old"), *sets
+    )
+    change = F.when(~F.col("_in_old"), "added").when(~F.col("_in_new"), "removed").otherwise("changed")
+    differing = F.filter(
+        F.array(*[F.when(F.col(f"{c}_False") != F.col(f"{c}_True"), F.lit(c)) for c in fields]), lambda x: x.isNotNull()
+    )
+    named = boats.select(*boat, change.alias("change"), differing.alias("_d"))
+    nothing = F.array().cast("array<string>")
+    return named.where((F.col("change") != "changed") | (F.size("_d") > 0)).select(
+        *boat, "change", F.when(F.col("change") == "changed", F.col("_d")).otherwise(nothing).alias("fields")
+    )

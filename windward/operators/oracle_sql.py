@@ -217,6 +217,35 @@ SELECT c.series_id, c.waterline AS previous, coalesce(n.top, c.waterline) AS wat
 FROM c LEFT JOIN n USING (series_id)
 """
 
+SILVER_QUALITY_TREND_SQL = SILVER_ROWS + """
+SELECT series, CAST(strptime(file_ts[1:8], '%Y%m%d') AS DATE) AS day, count(*) AS reports,
+       avg((CAST(isnan(latitude) AS INT) + CAST(isnan(longitude) AS INT)) / 2) AS nan_coordinates,
+       1 - (count(speed_30min) + count(avg_speed_30min) + count(distance_30min)
+            + count(speed_last_report) + count(avg_speed_last_report) + count(distance_last_report)
+            + count(speed_24h) + count(avg_speed_24h) + count(distance_24h) + count(dtf) + count(dtl))
+           / (11 * count(*)) AS null_measures
+FROM b GROUP BY 1, 2
+"""
+
+SNAPSHOT_LATENCY_SQL = """
+WITH slots AS (
+  SELECT series_id, url_template, unnest(generate_series(
+           strptime(start_key, '%Y%m%d_%H%M%S'), strptime(end_key, '%Y%m%d_%H%M%S'), to_hours(step_hours))) AS slot
+  FROM race_series),
+m AS (SELECT series_id, slot, strftime(slot, '%Y%m%d_%H%M%S') AS file_ts,
+             split_part(replace(url_template, '{}', strftime(slot, '%Y%m%d_%H%M%S')), '/', -1) AS file_name FROM slots),
+t AS (SELECT series_id, slot, file_ts,
+             (SELECT min(attempted_at) FROM fetch_attempts a
+              WHERE a.file_name = m.file_name AND http_status = 200) AS landed_at,
+             CASE WHEN replace(file_name, '.xlsx', '.csv') IN (SELECT file_name FROM silver_reports) THEN
+               (SELECT min(written_at) FROM load_marks l WHERE l.series_id = m.series_id
+                AND regexp_full_match(waterline, '[0-9]{8}_[0-9]{6}') AND waterline >= m.file_ts) END AS loaded_at
+      FROM m)
+SELECT series_id, file_ts, landed_at, loaded_at,
+       (epoch(landed_at) - epoch(slot)) / 3600 AS fetch_hours, (epoch(loaded_at) - epoch(landed_at)) / 3600 AS load_hours
+FROM t
+"""
+
 ORACLES = {
     "rejected_bronze_files": REJECTED_BRONZE_FILES_SQL,
     "current_waterline": CURRENT_WATERLINE_SQL,
@@ -239,4 +268,6 @@ ORACLES = {
     "parse_headings": PARSE_HEADINGS_SQL,
     "parse_measures": PARSE_MEASURES_SQL,
     "next_waterline": NEXT_WATERLINE_SQL,
+    "silver_quality_trend": SILVER_QUALITY_TREND_SQL,
+    "snapshot_latency": SNAPSHOT_LATENCY_SQL,
 }

@@ -157,3 +157,8 @@ def rebuild_silver(spark: SparkSession, root: str) -> DataFrame:
         if not rows.select("file_name").distinct().join(present, "file_name", "left_anti").isEmpty():
             raise RuntimeError(f"snapshots of layer {name} are missing from the rebuilt silver")
     return rebuilt
+
+
+def snapshot_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """What converted snapshots would change in silver, boat by boat."""
+    return maintenance.snapshot_corrections(_silver(spark, root), bronze_to_silver(read_table(spark, root, "bronze_reports")))
