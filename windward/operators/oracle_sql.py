@@ -217,9 +217,11 @@ SELECT c.series_id, c.waterline AS previous, coalesce(n.top, c.waterline) AS wat
 FROM c LEFT JOIN n USING (series_id)
 """
 
+# isnan() is answered from column statistics, which leave NaN out, so the text is compared.
 SILVER_QUALITY_TREND_SQL = SILVER_ROWS + """
 SELECT series, CAST(strptime(file_ts[1:8], '%Y%m%d') AS DATE) AS day, count(*) AS reports,
-       avg((CAST(isnan(latitude) AS INT) + CAST(isnan(longitude) AS INT)) / 2) AS nan_coordinates,
+       avg((CAST(CAST(latitude AS VARCHAR) = 'nan' AS INT) + CAST(CAST(longitude AS VARCHAR) = 'nan' AS INT)) / 2)
+         AS nan_coordinates,
        1 - (count(speed_30min) + count(avg_speed_30min) + count(distance_30min)
             + count(speed_last_report) + count(avg_speed_last_report) + count(distance_last_report)
             + count(speed_24h) + count(avg_speed_24h) + count(distance_24h) + count(dtf) + count(dtl))
