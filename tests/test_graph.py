@@ -3,11 +3,13 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from windward.operators.graph import connected_components
 from windward.functions.geo import EARTH_RADIUS_NM
 from windward.operators.identity import boat_identities
 from windward.operators.proximity import proximity_groups
+from windward.schemas import SILVER_SCHEMA
 
 
 class UnionFind:
@@ -102,3 +104,16 @@ def test_long_chain_is_one_component(spark):
     nodes = spark.range(0, 400)
     edges = spark.range(0, 399).selectExpr("id AS src", "id + 1 AS dst")
     assert [r[0] for r in connected_components(nodes, edges).select("component").distinct().collect()] == [0]
+
+
+def test_dense_fleet_is_one_group(spark):
+    # A made-up start line: 6,000 boats within some 40 miles, and one boat alone.
+    boats = spark.range(6000).selectExpr(
+        "CAST(id AS string) AS sailor", "id % 100 / 150D AS latitude", "id DIV 100 / 90D AS longitude"
+    )
+    boats = boats.union(spark.sql("SELECT 'alone', 5D, 5D"))
+    given = {"file_name": F.lit("R-D_leaderboard_20251102_100000.csv"), "sailor": F.col("sailor")}
+    given |= {c: F.col(c).cast("float") for c in ("latitude", "longitude")}
+    silver = boats.select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SILVER_SCHEMA])
+    sizes = proximity_groups(silver).groupBy("group_size").count().collect()
+    assert {tuple(r) for r in sizes} == {(6000, 6000), (1, 1)}

@@ -3,9 +3,11 @@
 Positions become points on the unit sphere and are hashed into cubes
 whose diagonal equals the chord of the link distance, so two boats in the
 same cube are always linked: cube members are joined to the cube, not to
-each other.  Only boats in nearby cubes (offsets up to two per axis) are
-compared pairwise, with the exact great-circle test.  Components over
-cubes then give the groups.
+each other.  Nearby cubes (offsets up to two per axis) are compared by
+their outermost boats first, which links most cubes of a dense fleet.  Only
+for cubes still apart are boats compared, and of those only the ones within
+reach of the other cube's bounding box.  Components over cubes then give the
+groups.
 """
 
 from __future__ import annotations
@@ -13,12 +15,13 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windward.functions.geo import EARTH_RADIUS_NM, great_circle_nm
 from windward.operators.graph import connected_components
 from windward.operators.silver_view import BOAT, boat_order_key, is_valid, silver_rows
+from windward.sources.tables import stored
 
 # Cube offsets probed from each cube: half of the 5x5x5 neighbourhood, so
 # each unordered pair of cubes is compared once.
@@ -37,41 +40,67 @@ def snapshot_points(silver: DataFrame) -> DataFrame:
     )
 
 
+def _axes(prefix: str) -> list[Column]:
+    return [F.col(f"{prefix}{a}") for a in "xyz"]
+
+
+def _gap(low: list[Column], high: list[Column], other_low: list[Column], other_high: list[Column]) -> Column:
+    """Distance between two boxes, or between a box and a point."""
+    sides = [F.greatest(a - d, c - b, F.lit(0.0)) for a, b, c, d in zip(low, high, other_low, other_high)]
+    return F.sqrt(sum((s * s for s in sides[1:]), sides[0] * sides[0]))
+
+
+def cube_links(members: DataFrame, max_nm: float) -> DataFrame:
+    """Distinct pairs ``(src, dst)`` of cubes that hold boats within ``max_nm`` of each other.
+
+    ``members``: boats with ``cube_id``, the cube's place ``cx, cy, cz`` in their file,
+    the point ``x, y, z`` and the position.
+    """
+    reach = _chord(max_nm) * (1 + 1e-9)
+    near = lambda p, q: great_circle_nm(p["latitude"], p["longitude"], q["latitude"], q["longitude"]) <= max_nm
+    position = F.struct("latitude", "longitude")
+    cubes = members.groupBy("file_name", "cx", "cy", "cz", "cube_id").agg(
+        F.array(*[f(position, a) for a in "xyz" for f in (F.min_by, F.max_by)]).alias("outer"),
+        *[f(a).alias(f"{name}_{a}") for a in "xyz" for name, f in (("low", F.min), ("high", F.max))],
+    )
+    cubes = stored(cubes, "cubes")
+    as_side = lambda df, side: df.select(*[F.col(c).alias(f"{side}_{c}") for c in df.columns])
+    offset = F.explode(F.array(*[F.struct(*[F.lit(v).alias(a) for v, a in zip(o, "xyz")]) for o in _OFFSETS])).alias("o")
+    probes = as_side(cubes, "a").select("*", offset)
+    b = as_side(cubes, "b")
+    next_to = [F.col(f"a_c{a}") + F.col(f"o.{a}") == F.col(f"b_c{a}") for a in "xyz"]
+    pairs = probes.join(b, [F.col("a_file_name") == F.col("b_file_name"), *next_to]).where(
+        _gap(_axes("a_low_"), _axes("a_high_"), _axes("b_low_"), _axes("b_high_")) <= reach
+    )
+    linked = F.exists("a_outer", lambda p: F.exists("b_outer", lambda q: near(p, q)))
+    pairs = stored(pairs.withColumn("linked", linked).drop("o", "a_outer", "b_outer"), "cube-pairs")
+    boats = members.select("cube_id", position.alias("p"), "x", "y", "z")
+    in_reach = lambda side: _gap(_axes(f"{side}_low_"), _axes(f"{side}_high_"), _axes(""), _axes("")) <= reach
+    apart = pairs.where("NOT linked")
+    from_a = apart.join(boats, F.col("a_cube_id") == F.col("cube_id")).where(in_reach("b"))
+    from_a = from_a.select("a_cube_id", "b_cube_id", F.col("p").alias("from_p"))
+    from_b = apart.join(boats, F.col("b_cube_id") == F.col("cube_id")).where(in_reach("a"))
+    found = from_a.join(from_b.select("a_cube_id", "b_cube_id", "p"), ["a_cube_id", "b_cube_id"]).where(
+        near(F.col("from_p"), F.col("p"))
+    )
+    ends = [F.col("a_cube_id").alias("src"), F.col("b_cube_id").alias("dst")]
+    return pairs.where("linked").select(*ends).union(found.select(*ends).distinct())
+
+
+def _chord(max_nm: float) -> float:
+    return 2 * math.sin(max_nm / EARTH_RADIUS_NM / 2)
+
+
 def proximity_groups(silver: DataFrame, max_nm: float = 10.0) -> DataFrame:
-    chord = 2 * math.sin(max_nm / EARTH_RADIUS_NM / 2)
-    side = chord / math.sqrt(3)
-    pts = snapshot_points(silver).withColumn("id", F.monotonically_increasing_id())
+    side = _chord(max_nm) / math.sqrt(3)
     lat, lon = F.radians("latitude"), F.radians("longitude")
-    xyz = [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
-    for name, v in zip("xyz", xyz):
-        pts = pts.withColumn(f"c{name}", F.floor(v / side))
-    pts = pts.checkpoint()
+    point = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    pts = snapshot_points(silver).withColumns(point | {f"c{a}": F.floor(v / side) for a, v in point.items()})
+    pts = stored(pts.withColumn("id", F.monotonically_increasing_id()), "positions")
     cube = ["file_name", "cx", "cy", "cz"]
     cubes = pts.groupBy(*cube).agg(F.min("id").alias("cube_id"))
     members = pts.join(cubes, cube)
-    probes = members.select(
-        "file_name",
-        "cube_id",
-        F.col("latitude").alias("plat"),
-        F.col("longitude").alias("plon"),
-        F.explode(F.array(*[F.array(F.lit(a), F.lit(b), F.lit(c)) for a, b, c in _OFFSETS])).alias("o"),
-        "cx",
-        "cy",
-        "cz",
-    ).select(
-        "file_name",
-        F.col("cube_id").alias("src"),
-        "plat",
-        "plon",
-        (F.col("cx") + F.col("o")[0]).alias("cx"),
-        (F.col("cy") + F.col("o")[1]).alias("cy"),
-        (F.col("cz") + F.col("o")[2]).alias("cz"),
-    )
-    near = probes.join(members, cube).where(
-        great_circle_nm(F.col("plat"), F.col("plon"), F.col("latitude"), F.col("longitude")) <= max_nm
-    )
-    edges = near.select("src", F.col("cube_id").alias("dst")).distinct()
-    labels = connected_components(cubes.select(F.col("cube_id").alias("id")), edges)
+    labels = connected_components(cubes.select(F.col("cube_id").alias("id")), cube_links(members, max_nm))
     grouped = members.join(labels.withColumnRenamed("id", "cube_id"), "cube_id")
     groups = grouped.groupBy("component").agg(
         F.min_by(F.struct("sail", "sailor"), boat_order_key()).alias("first"),

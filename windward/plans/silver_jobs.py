@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from windward.config import run_dir
-from windward.operators import identity, maintenance, proximity, standings, summaries, tracks
+from windward.operators import identity, maintenance, pace, proximity, results, standings, summaries, tracks
 from windward.operators.bronze_typing import bronze_to_silver
-from windward.operators.sheets import sheets_to_bronze
+from windward.operators.sheets import arrival_table_rows, sheets_to_bronze
 from windward.operators.staging import convert_workbooks
 from windward.plans import loads
 from windward.schemas import SILVER_COLUMNS, SILVER_SCHEMA
@@ -162,3 +162,21 @@ def rebuild_silver(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_corrections(spark: SparkSession, root: str) -> DataFrame:
     """What converted snapshots would change in silver, boat by boat."""
     return maintenance.snapshot_corrections(_silver(spark, root), bronze_to_silver(read_table(spark, root, "bronze_reports")))
+
+
+def race_results(spark: SparkSession, root: str) -> DataFrame:
+    """Every boat's final result, written as a gold table by series and read back."""
+    found = results.race_results(
+        read_table(spark, root, "sheet_rows"), read_table(spark, root, "bronze_reports"), _silver(spark, root)
+    )
+    path = run_dir(spark, "race-results")
+    loads.write_gold(found, path, "series")
+    return spark.read.schema(found.schema).parquet(path).select(*found.columns)
+
+
+def eta_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return results.eta_backtest(_silver(spark, root), arrival_table_rows(read_table(spark, root, "sheet_rows")))
+
+
+def boat_pace_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return pace.boat_pace_ratings(_silver(spark, root))
