@@ -2,10 +2,10 @@
 
 Log lines shipped twice are dropped by attempt id (the ids seen are kept
 in the checkpointed state), then attempts are counted per whole UTC hour
-of ``attempted_at`` and outcome.  Counts are emitted in update mode while
-windows are open; attempts logged late still update their hour.  Pass
-``watermark`` (e.g. "7 days") to bound the state, at the price of dropping
-attempts logged later than that.
+of ``attempted_at`` and outcome.  Every batch updates the counts, also those
+of hours long past when attempts are logged late.  Pass ``watermark`` (e.g.
+"7 days") to bound the ids kept; a line shipped again later than that counts
+twice.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from windward.streaming.ledger import latest_rows, read_ledger, write_batch
+from windward.streaming.ledger import current_table, write_table
 
 ATTEMPT_SCHEMA = T.StructType(
     [
@@ -61,9 +61,9 @@ def start(
         F.count(F.lit(1)).alias("attempts")
     ).select(F.col("w.start").alias("window_start"), "outcome", "attempts")
     writer = (
-        counts.writeStream.foreachBatch(lambda df, batch_id: write_batch(df, output_dir, batch_id))
+        counts.writeStream.foreachBatch(lambda df, batch_id: write_table(df, output_dir, batch_id))
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("update")
+        .outputMode("complete")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -71,4 +71,4 @@ def start(
 
 def read_counts(spark: SparkSession, output_dir: str):
     """Current count per hour and outcome."""
-    return latest_rows(read_ledger(spark, output_dir, COUNT_SCHEMA), ["window_start", "outcome"], ["attempts"])
+    return current_table(spark, output_dir, COUNT_SCHEMA)

@@ -1,9 +1,9 @@
 """Streams over silver snapshots: latest positions and leader changes.
 
 Both keep their running result in Spark's checkpointed state store (a
-streaming aggregation in update mode), so snapshots may arrive in any
-order: a late snapshot never replaces a newer position, and it is placed
-by its key among the leaders.
+streaming aggregation), so snapshots may arrive in any order: a late
+snapshot never replaces a newer position, and it is placed by its key among
+the leaders.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from windward.functions.keys import series_of
 from windward.operators.silver_view import BOAT, boat_order_key, is_valid
 from windward.operators.standings import latest_row_key, leader_changes_from
 from windward.schemas import SILVER_SCHEMA
-from windward.streaming.ledger import latest_rows, read_ledger, write_batch
+from windward.streaming.ledger import current_table, write_table
 
 POSITION_VALUES = ["file_ts", "time_in_france", "latitude", "longitude", "dtf", "rank"]
 POSITION_SCHEMA = T.StructType(
@@ -34,12 +34,6 @@ POSITION_SCHEMA = T.StructType(
 LEADER_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in ["series", "file_ts", "nation", "sail", "sailor"]]
 )
-CHANGE_SCHEMA = T.StructType(
-    [
-        T.StructField(c, T.StringType())
-        for c in ["series", "file_ts", "leader_nation", "leader_sail", "leader_sailor", "previous_sail", "previous_sailor"]
-    ]
-)
 
 
 def _silver_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -50,7 +44,7 @@ def _silver_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
 
 
 def _run(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint_dir).outputMode("update")
+    writer = writer.option("checkpointLocation", checkpoint_dir).outputMode("complete")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -69,58 +63,32 @@ def start_latest_positions(
     latest = rows.groupBy(*BOAT).agg(F.max_by(payload, latest_row_key()).alias("p")).select(
         *BOAT, *[F.col(f"p.{c}").alias(c) for c in POSITION_VALUES]
     )
-    writer = latest.writeStream.foreachBatch(lambda df, batch_id: write_batch(df, output_dir, batch_id))
+    writer = latest.writeStream.foreachBatch(lambda df, batch_id: write_table(df, output_dir, batch_id))
     return _run(writer, checkpoint_dir, available_now)
 
 
 def read_latest_positions(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current table: one row per boat."""
-    return latest_rows(read_ledger(spark, output_dir, POSITION_SCHEMA), BOAT, POSITION_VALUES)
-
-
-def _changes_batch(leaders: DataFrame, leaders_dir: str, changes_dir: str, batch_id: int) -> None:
-    spark = leaders.sparkSession
-    write_batch(leaders, leaders_dir, batch_id)
-    # Continue from what was written, not from the batch plan: the stateful
-    # aggregation above must run exactly once per batch.
-    written = read_ledger(spark, leaders_dir, LEADER_SCHEMA)
-    touched = written.where(F.col("batch_id") == batch_id).select("series").distinct()
-    current = latest_rows(
-        written.join(touched, "series", "left_semi"),
-        ["series", "file_ts"],
-        ["nation", "sail", "sailor"],
-    )
-    changes = leader_changes_from(current)
-    # One marker row per touched series records that its list was rebuilt,
-    # even when the rebuilt list is empty.
-    markers = touched.select(
-        "series", *[F.lit(None).cast("string").alias(c) for c in CHANGE_SCHEMA.fieldNames()[1:]]
-    )
-    write_batch(changes.unionByName(markers), changes_dir, batch_id)
+    return current_table(spark, output_dir, POSITION_SCHEMA)
 
 
 def start_leader_changes(
     spark: SparkSession,
     source_dir: str,
     leaders_dir: str,
-    changes_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Maintain each series' leader changes; late snapshots are placed by key."""
+    """Maintain the leader of every snapshot, from which the changes are read."""
     rows = _silver_stream(spark, source_dir, max_files_per_trigger).where(is_valid("dtf"))
     leaders = rows.groupBy("series", "file_ts").agg(
         F.min_by(F.struct("nation", "sail", "sailor"), F.struct(F.col("dtf"), boat_order_key())).alias("b")
     ).select("series", "file_ts", "b.nation", "b.sail", "b.sailor")
-    writer = leaders.writeStream.foreachBatch(
-        lambda df, batch_id: _changes_batch(df, leaders_dir, changes_dir, batch_id)
-    )
+    writer = leaders.writeStream.foreachBatch(lambda df, batch_id: write_table(df, leaders_dir, batch_id))
     return _run(writer, checkpoint_dir, available_now)
 
 
-def read_leader_changes(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """The current list: for each series, the rows of its latest rebuild."""
-    ledger = read_ledger(spark, changes_dir, CHANGE_SCHEMA)
-    newest = ledger.groupBy("series").agg(F.max("batch_id").alias("batch_id"))
-    return ledger.join(newest, ["series", "batch_id"], "left_semi").where(F.col("file_ts").isNotNull()).drop("batch_id")
+def read_leader_changes(spark: SparkSession, leaders_dir: str) -> DataFrame:
+    """The current list of leader changes; late snapshots are placed by their key."""
+    return leader_changes_from(current_table(spark, leaders_dir, LEADER_SCHEMA))
