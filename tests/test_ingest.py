@@ -2,8 +2,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from tests.silver_builders import silver as silver_history
 from windward.operators import ingest
-from windward.operators.models import fit_dtf_progress, speed_anomalies
+from windward.operators.models import fit_dtf_progress, fit_eta, speed_anomalies
+from windward.operators.sheets import arrival_table_rows
 from windward.sources.http import fetch_snapshots, landed_workbooks
 
 
@@ -53,3 +55,16 @@ def test_anomaly_scores_flag_a_made_up_spike(spark, small):
     scored = speed_anomalies(silver.unionByName(spike))
     top = scored.orderBy(F.desc("score")).first()
     assert top["speed_30min"] == 400.0
+
+
+def test_arrival_model_beats_distance_over_speed(spark, small):
+    silver, sheet_rows = (spark.read.parquet(os.path.join(small, f"{t}.parquet")) for t in ("silver_reports", "sheet_rows"))
+    _, estimates, metrics = fit_eta(silver, arrival_table_rows(sheet_rows))
+    assert metrics["mae"] < metrics["baseline_mae"]
+    assert estimates.where("predicted_hours < 0 OR eta IS NULL").isEmpty()
+
+
+def test_spike_shows_among_equal_speeds(spark):
+    rows = [(h, "Ana", {"speed_30min": 30.0 if h == "15" else 10.0}) for h in ("10", "11", "12", "13", "14", "15")]
+    top = speed_anomalies(silver_history(spark, *rows)).orderBy(F.desc("score")).first()
+    assert (top["speed_30min"], top["boat_z"], top["turn_z"]) == (30.0, 40.0, None)

@@ -16,15 +16,18 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from windward.functions.keys import epoch_to_ntz, key_epoch_seconds, snapshot_time
+from windward.functions.keys import epoch_to_ntz, key_epoch_seconds
 from windward.functions.parsers import nation_code, sail_number, sailor_name
+from windward.operators.results import finishers
 from windward.operators.silver_view import BOAT, is_valid, silver_rows
 from windward.schemas import HEADING_COLUMNS, MEASURE_COLUMNS
 
 SNAPSHOT_SECONDS = 4 * 3600
+# Speeds within half a knot of each other are taken as equal.
+LEAST_SPREAD = 0.5
 
 NUMERIC = ["latitude", "longitude"] + HEADING_COLUMNS + MEASURE_COLUMNS
 
@@ -98,53 +101,47 @@ def save_model(model, metrics: dict, path: str) -> None:
     SparkSession.active().createDataFrame([metrics]).coalesce(1).write.mode("overwrite").json(f"{path}/metrics")
 
 
-def finishers(arrivals: DataFrame) -> DataFrame:
-    """Boats of the arrivals tables with their arrival time (zone-less)."""
-    series = F.substring_index("file_name", "_leaderboard_", 1)
-    when = F.try_to_timestamp("arrival_text", F.lit("dd/MM/yyyy HH:mm:ss")).cast("timestamp_ntz")
-    rows = arrivals.select(
-        series.alias("series"),
-        nation_code("nationality_sail").alias("nation"),
-        sail_number("nationality_sail").alias("sail"),
-        sailor_name("skipper_boat").alias("sailor"),
-        when.alias("arrived_at"),
-    ).where(F.col("arrived_at").isNotNull())
-    return rows.groupBy(*BOAT).agg(F.min("arrived_at").alias("arrived_at"))
+def _plain_hours() -> Column:
+    """Hours to finish at the 24-hour average speed, or at 10 knots for a boat without a usable one."""
+    speed = F.col("avg_speed_24h").cast("double")
+    return F.col("dtf").cast("double") / F.when(is_valid(speed) & (speed >= 1), speed).otherwise(10.0)
 
 
 def fit_eta(silver: DataFrame, arrivals: DataFrame):
     """Learn hours to finish from reports of boats that later arrived.
 
-    Returns ``(model, estimates)`` with one estimate per boat still racing
-    (no arrival record), from its latest report.
+    Returns ``(model, estimates, metrics)``: one estimate per boat still racing (no
+    arrival record), from its latest report, and the mean absolute error in hours on
+    a fifth of the finishers held out from the fit, beside that of dividing the
+    distance left by the speed (``baseline_mae``).
     """
-    rows = silver_rows(silver).where(is_valid("dtf"))
+    rows = silver_rows(silver).where(is_valid("dtf")).withColumn("f_plain", _plain_hours())
     fin = finishers(arrivals)
-    t = F.timestamp_diff("SECOND", snapshot_time("file_ts"), F.col("arrived_at")).cast("double") / 3600.0
-    train = rows.join(fin, [rows[c].eqNullSafe(fin[c]) for c in BOAT]).select(rows["*"], t.alias("hours")).where(
-        F.col("hours") > 0
-    )
-    train, cols = _features(train)
+    same = [rows[c].eqNullSafe(fin[c]) for c in BOAT]
+    hours = (F.col("arrived") - key_epoch_seconds("file_ts")) / F.lit(3600.0)
+    known, cols = _features(rows.join(fin, same).select(rows["*"], hours.alias("hours")).where("hours > 0"))
+    held_out = F.pmod(F.xxhash64(*BOAT), F.lit(5)) == 0
     model = Pipeline(
         stages=[
-            VectorAssembler(inputCols=cols, outputCol="features"),
+            VectorAssembler(inputCols=[*cols, "f_plain"], outputCol="features"),
             LinearRegression(featuresCol="features", labelCol="hours", regParam=0.01),
         ]
-    ).fit(train)
-    racing = rows.join(fin, [rows[c].eqNullSafe(fin[c]) for c in BOAT], "left_anti")
-    latest = racing.withColumn("_last", F.max("file_ts").over(Window.partitionBy(*BOAT))).where(
-        F.col("file_ts") == F.col("_last")
+    ).fit(known.where(~held_out))
+    estimate = F.greatest(F.col("prediction"), F.lit(0.0))
+    off = lambda c: F.avg(F.abs(c - F.col("hours")))
+    metrics = model.transform(known.where(held_out)).agg(
+        off(estimate).alias("mae"), off(F.col("f_plain")).alias("baseline_mae")
     )
-    latest = latest.withColumn("_n", F.row_number().over(Window.partitionBy(*BOAT).orderBy("dtf"))).where("_n = 1")
-    scored = model.transform(_features(latest)[0])
-    hours = F.greatest(F.col("prediction"), F.lit(0.0))
-    return model, scored.select(
+    by_boat = Window.partitionBy(*BOAT).orderBy(F.desc("file_ts"), "dtf")
+    latest = rows.join(fin, same, "left_anti").withColumn("_n", F.row_number().over(by_boat)).where("_n = 1")
+    estimates = model.transform(_features(latest)[0]).select(
         *BOAT,
         "file_ts",
         "dtf",
-        hours.alias("predicted_hours"),
-        epoch_to_ntz(key_epoch_seconds("file_ts") + F.floor(hours * 3600).cast("long")).alias("eta"),
+        estimate.alias("predicted_hours"),
+        epoch_to_ntz(key_epoch_seconds("file_ts") + F.floor(estimate * 3600).cast("long")).alias("eta"),
     )
+    return model, estimates, metrics.first().asDict()
 
 
 def retirement_labels(retired: DataFrame) -> DataFrame:
@@ -189,46 +186,36 @@ def fit_retirement_risk(silver: DataFrame, retired: DataFrame):
     return model, out, auc
 
 
-def _attach(rows: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
-    """Join per-group statistics back to rows with null-safe key equality."""
-    renamed = stats.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[c for c in stats.columns if c not in keys])
-    cond = None
-    for k in keys:
-        e = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-        cond = e if cond is None else cond & e
-    return rows.join(renamed, cond).drop(*[f"_k_{k}" for k in keys])
-
-
-def _robust(rows: DataFrame, keys: list[str], value: str, prefix: str) -> DataFrame:
-    """Rows with the median and scaled median absolute deviation of their group."""
-    med = rows.groupBy(*keys).agg(F.percentile_approx(value, 0.5, 1000).alias(f"{prefix}_med"))
-    with_med = _attach(rows, med, keys)
-    dev = F.abs(F.col(value) - F.col(f"{prefix}_med"))
-    mad = with_med.groupBy(*keys).agg((F.percentile_approx(dev, 0.5, 1000) * 1.4826).alias(f"{prefix}_mad"))
-    return _attach(with_med, mad, keys)
+def _typical(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    """Rows with their group's median speed, its spread and its mean heading, from one aggregation."""
+    heading = F.radians("heading_30min")
+    stats = rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
+        F.percentile_approx("_v", [0.25, 0.5, 0.75], 1000).alias("_q"),
+        F.degrees(F.atan2(F.avg(F.sin(heading)), F.avg(F.cos(heading)))).alias(f"{prefix}_heading"),
+    )
+    joined = rows.join(stats, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    spread = F.greatest((F.col("_q")[2] - F.col("_q")[0]) / 1.349, F.lit(LEAST_SPREAD))
+    return joined.withColumn(f"{prefix}_z", (F.col("_v") - F.col("_q")[1]) / spread).drop("_q", *[f"_{k}" for k in keys])
 
 
 def speed_anomalies(silver: DataFrame) -> DataFrame:
-    """Score each report by how unusual its speed and heading change are.
+    """Score each report by how unusual its speed and heading are.
 
-    The model is a set of robust statistics, each from a mergeable quantile
-    sketch: every boat's median speed and its median absolute deviation,
-    and the same for every snapshot's fleet.  A report's score is the
-    largest of its robust z-scores against its boat and its fleet and of the
-    turn between its 30-minute and 24-hour headings (in units of 45°).
+    Speeds are compared with the boat's and the snapshot fleet's median, in units of
+    their interquartile spread (scaled to a standard deviation, and half a knot at
+    least, so that a spike shows even where all other speeds are equal).  Headings
+    are compared with the boat's own over 24 hours and with the fleet's mean, in units
+    of 45 degrees.  The score is the largest of these.
     """
     rows = silver_rows(silver).where(is_valid("speed_30min")).withColumn("_v", F.col("speed_30min").cast("double"))
-    scored = _robust(_robust(rows, BOAT, "_v", "b"), ["series", "file_ts"], "_v", "f")
-    z_boat = F.when(F.col("b_mad") > 0, (F.col("_v") - F.col("b_med")) / F.col("b_mad"))
-    z_fleet = F.when(F.col("f_mad") > 0, (F.col("_v") - F.col("f_med")) / F.col("f_mad"))
-    turn = F.abs(((F.col("heading_30min") - F.col("heading_24h") + 540) % 360) - 180).cast("double")
-    z_turn = turn / 45.0
+    scored = _typical(_typical(rows, BOAT, "boat"), ["series", "file_ts"], "fleet")
+    turn = lambda usual: F.abs(F.pmod(F.col("heading_30min") - F.col(usual) + 180, F.lit(360)) - 180) / 45.0
     return scored.select(
         *BOAT,
         "file_ts",
         "speed_30min",
-        z_boat.alias("boat_z"),
-        z_fleet.alias("fleet_z"),
-        z_turn.alias("turn_z"),
-        F.greatest(F.abs(z_boat), F.abs(z_fleet), z_turn).alias("score"),
-    )
+        "boat_z",
+        "fleet_z",
+        turn("heading_24h").alias("turn_z"),
+        turn("fleet_heading").alias("fleet_turn_z"),
+    ).withColumn("score", F.greatest(F.abs("boat_z"), F.abs("fleet_z"), "turn_z", "fleet_turn_z"))

@@ -18,13 +18,15 @@ def dtf_progress_model(spark: SparkSession, root: str) -> DataFrame:
 
 def eta_model(spark: SparkSession, root: str) -> DataFrame:
     arrivals = sheets.arrival_table_rows(read_table(spark, root, "sheet_rows"))
-    _, estimates = models.fit_eta(read_table(spark, root, "silver_reports"), arrivals)
+    model, estimates, metrics = models.fit_eta(read_table(spark, root, "silver_reports"), arrivals)
+    models.save_model(model, metrics, run_dir(spark, "eta-model"))
     return estimates
 
 
 def retirement_risk_model(spark: SparkSession, root: str) -> DataFrame:
     retired = sheets.retirements(read_table(spark, root, "sheet_rows"))
-    _, scores, _ = models.fit_retirement_risk(read_table(spark, root, "silver_reports"), retired)
+    model, scores, auc = models.fit_retirement_risk(read_table(spark, root, "silver_reports"), retired)
+    models.save_model(model, {"auc": float("nan") if auc is None else auc}, run_dir(spark, "retirement-risk-model"))
     return scores
 
 
