@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from windward.config import run_dir
-from windward.operators import models, sheets
+from windward.operators import models, routes, sheets
 from windward.sources.tables import read_table
 
 
@@ -32,3 +32,7 @@ def retirement_risk_model(spark: SparkSession, root: str) -> DataFrame:
 
 def speed_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
     return models.speed_anomalies(read_table(spark, root, "silver_reports"))
+
+
+def route_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return routes.route_clusters(read_table(spark, root, "silver_reports"))
