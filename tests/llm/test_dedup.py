@@ -1,9 +1,11 @@
+import random
+
 from windward.llm.components import smallest_reachable
 from windward.llm.line_dedup import drop_repeated_lines
 from windward.llm.near_duplicates import near_duplicates
 from windward.llm.passage_dedup import drop_repeated_passages
 
-from .corpora import corpus, frame
+from .corpora import corpus, frame, text
 
 
 def covered(items, width, seen, owner, earlier):
@@ -66,6 +68,22 @@ def test_near_duplicates(spark):
     }
 
 
+def test_copies_that_are_close_only_to_their_original(spark):
+    # Made-up copies of one made-up text, each with other words changed; the original's id is in the middle.
+    rng = random.Random(8)
+    original, rows = text(rng, 310).split(), []
+    for doc_id in range(400):
+        words = list(original)
+        for at in rng.sample(range(5, 305, 4), 0 if doc_id == 200 else 6):
+            words[at] = f"new{doc_id}"
+        rows.append((doc_id, " ".join(words)))
+    sets = [shingles(content, 3) for _, content in rows]
+    near = lambda a, b: 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+    assert all(near(200, b) for b in range(400)) and sum(near(7, b) for b in range(400)) < 20
+    got = near_duplicates(frame(spark, rows), width=3, percent=85).collect()
+    assert {r.component_id for r in got} == {0}
+
+
 def test_empty_tables(spark):
     empty = frame(spark, []).limit(0)
     assert near_duplicates(empty).count() == 0

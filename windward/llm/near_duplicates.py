@@ -10,6 +10,8 @@
    close to their original but not to each other.
 4. Candidates are confirmed on their full shingle sets, and links are followed to
    the smallest ``doc_id`` within reach.
+5. Regions that still hold separate groups are searched again, with the signature cut
+   into other trees, until a round links nothing more.
 
 A group of *n* copies gives candidates in proportion to *n*, never all its pairs.
 Trees are sorted over the whole cluster by the full signature part, and neighbours
@@ -19,6 +21,8 @@ are found along that order, so no region has to fit in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import cycle
+from math import gcd
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +41,8 @@ REGION = 2
 #: Pairs whose signatures agree this much less than the threshold are not worth confirming:
 #: five standard deviations of an estimate from all hash functions.
 SLACK = 0.18
+#: Strides through the signature that reach every value; each gives other trees.
+STRIDES = [n for n in range(1, TREES * DEPTH) if gcd(n, TREES * DEPTH) == 1]
 _SALTS = mixed(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64))
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
@@ -86,7 +92,28 @@ def _signed(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def _neighbours(trees: DataFrame) -> DataFrame:
+def _open_regions(docs: DataFrame, stride: int) -> DataFrame:
+    """Tree entries ``(tree, region, key, doc_id, root, usual)`` in regions that hold more than one ``root``.
+
+    ``usual`` tells whether the entry's key is the most frequent one of its region.
+    """
+    place = lambda k: 4 * (k * stride % (TREES * DEPTH)) + 1
+    key = lambda tree: F.concat(*[F.substring("signature", place(tree * DEPTH + d), 4) for d in range(DEPTH)])
+    keys = F.explode(F.array(*[F.struct(F.lit(t).alias("tree"), key(t).alias("key")) for t in range(TREES)]))
+    trees = docs.select("doc_id", "root", keys.alias("k")).select("doc_id", "root", "k.tree", "k.key")
+    trees = trees.withColumn("region", F.substring("key", 1, 4 * REGION))
+    counts = trees.groupBy("tree", "region", "key").agg(
+        F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")
+    )
+    regions = counts.groupBy("tree", "region").agg(
+        F.max_by("key", F.struct("n", "key")).alias("most"), F.min("low").alias("low"), F.max("high").alias("high")
+    )
+    regions = regions.where("low < high").select("tree", "region", "most")
+    rows = trees.join(regions, ["tree", "region"])
+    return rows.select("tree", "region", "key", "doc_id", "root", (F.col("key") == F.col("most")).alias("usual"))
+
+
+def _neighbours(entries: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of documents close to each other in the order ``(tree, key)`` with a common prefix."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,25 +121,33 @@ def _neighbours(trees: DataFrame) -> DataFrame:
         for batch in batches:
             batch = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
             keys = np.frombuffer(b"".join(batch["key"].to_pylist()), f"S{4 * REGION}").reshape(-1, DEPTH // REGION)[:, 0]
-            tree, ids = batch["tree"].to_numpy(), batch["doc_id"].to_numpy()
+            tree, ids, roots = (batch[c].to_numpy() for c in ("tree", "doc_id", "root"))
             pairs = []
             for step in range(1, NEIGHBOURS + 1):
-                same = (keys[:-step] == keys[step:]) & (tree[:-step] == tree[step:])
+                same = (keys[:-step] == keys[step:]) & (tree[:-step] == tree[step:]) & (roots[:-step] != roots[step:])
                 pairs.append(np.stack([ids[:-step][same], ids[step:][same]]))
             a, b = np.concatenate(pairs, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
             last = batch.slice(max(len(ids) - NEIGHBOURS, 0)).to_batches()[0]
 
-    return trees.orderBy("tree", "key").mapInArrow(run, "a long, b long")
+    ordered = entries.select("tree", "key", "doc_id", "root").orderBy("tree", "key")
+    return ordered.mapInArrow(run, "a long, b long")
 
 
-def _with_typical(trees: DataFrame) -> DataFrame:
-    """Pairs of each document with its region's typical one: the first with the region's most frequent key."""
-    region = F.substring("key", 1, 4 * REGION).alias("region")
-    keys = trees.groupBy("tree", region, "key").agg(F.count("*").alias("n"), F.min("doc_id").alias("id"))
-    typical = keys.groupBy("tree", "region").agg(F.sum("n").alias("all"), F.max_by("id", F.struct("n", -F.col("id"))).alias("b"))
-    typical = typical.where("all > 1").select("tree", "region", "b")
-    return trees.select("tree", region, F.col("doc_id").alias("a")).join(typical, ["tree", "region"]).select("a", "b")
+def _with_typical(entries: DataFrame) -> DataFrame:
+    """Pairs of each document with its region's typical one.
+
+    That is the one whose whole signature agrees best with what is usual: it has the
+    most frequent key of its region in the largest number of trees.  An original does
+    so in all of them, its copies only where none of their changes shows.
+    """
+    agreement = entries.groupBy("doc_id").agg(F.sum(F.col("usual").cast("int")).alias("agreement"))
+    best = F.struct("agreement", -F.col("doc_id"))
+    typical = entries.where("usual").join(agreement, "doc_id").groupBy("tree", "region").agg(
+        F.max_by(F.struct("doc_id", "root"), best).alias("typical")
+    )
+    pairs = entries.select("tree", "region", "doc_id", "root").join(typical, ["tree", "region"])
+    return pairs.where("root <> typical.root").select(F.col("doc_id").alias("a"), F.col("typical.doc_id").alias("b"))
 
 
 def _agreeing(pairs: DataFrame, signed: DataFrame, share: float) -> DataFrame:
@@ -177,13 +212,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     classes = saved(classes, "shingle-classes")
     first = classes.select(F.col("class").alias("doc_id"), "n_shingles", "signature").dropDuplicates(["doc_id"])
-    key = lambda tree: F.substring("signature", 4 * DEPTH * tree + 1, 4 * DEPTH)
-    keys = F.explode(F.array(*[F.struct(F.lit(t).alias("tree"), key(t).alias("key")) for t in range(TREES)]))
-    trees = first.select("doc_id", keys.alias("k")).select("doc_id", "k.tree", "k.key")
-    pairs = _neighbours(trees).union(_with_typical(trees)).where("a <> b")
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    pairs = saved(_agreeing(pairs, first, percent / 100), "near-pairs")
-    roots = smallest_reachable(_confirmed(pairs, docs, width, percent))
+    roots = docs.sparkSession.createDataFrame([], "id long, root long")
+    for stride in cycle(STRIDES):
+        rooted = first.join(roots, F.col("doc_id") == F.col("id"), "left")
+        rooted = rooted.select("doc_id", "signature", F.coalesce("root", "doc_id").alias("root"))
+        entries = saved(_open_regions(rooted, stride), "open-regions")
+        pairs = _neighbours(entries).union(_with_typical(entries))
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        pairs = saved(_agreeing(pairs, first, percent / 100), "near-pairs")
+        links = saved(_confirmed(pairs, docs, width, percent), "near-links")
+        if links.isEmpty():
+            break
+        roots = smallest_reachable(links.union(roots))
     grouped = classes.join(roots, F.col("class") == F.col("id"), "left").select(
         *same, F.coalesce("root", "class").alias("component_id")
     )
