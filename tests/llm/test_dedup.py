@@ -38,6 +38,15 @@ def test_repeated_rows_count_as_one_document(spark):
     assert sorted(map(tuple, got), key=str) == [(1, "a\nb\nc\nd"), (1, "a\nb\nc\nd"), (None, "")]
 
 
+def test_few_lines_with_many_words_count(spark):
+    long = "one line of many words"
+    rows = [(1, f"a\n{long}\nb"), (2, f"c\n{long}\nd\nx y z\nu v"), (3, f"{long}"), (4, "x y z\nu v\ne\nx y z\na")]
+    got = drop_repeated_lines(frame(spark, rows)).select("doc.doc_id", "kept_text", "n_removed").collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == {
+        1: (rows[0][1], 0), 2: ("c\nd\nx y z\nu v", 1), 3: ("", 1), 4: ("e\nx y z\na", 2)
+    }
+
+
 def test_passages(spark):
     seen, want = {}, {}
     for doc_id, text in corpus():
