@@ -31,6 +31,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             least.selectExpr("a", "m AS b")
         )
         small = saved(small.distinct(), "links-small")
-        if small.exceptAll(links).isEmpty() and links.exceptAll(small).isEmpty():
+        # Done once every node has one root and no root has another.
+        seen = small.select("a").unionByName(small.select(F.col("b").alias("a")).distinct())
+        if seen.groupBy("a").count().where("count > 1").isEmpty():
             return small.selectExpr("a AS id", "b AS root")
         links = small

@@ -5,12 +5,13 @@
    documents by its part of the signature, so those with the longest common prefix
    are neighbours.  Where many share a short prefix, longer ones decide who is next
    to whom: the depth adapts to how dense a region is.
-3. Each document and its next neighbours in every tree are candidates.  So are each
-   document and the most typical ones of its region, which finds copies that are
-   close to their original but not to each other.
-4. Candidates are confirmed on their full shingle sets, and links are followed to
-   the smallest ``doc_id`` within reach.
-5. Regions that still hold separate groups are searched again, with the signature cut
+3. Each document is first compared with the most typical ones of its regions.  That
+   settles large groups with one pair a copy, and finds copies that are close to their
+   original but not to each other.
+4. Documents still apart are then compared with their next neighbours in every tree.
+5. Both kinds of pairs are confirmed on their full shingle sets, and links are followed
+   to the smallest ``doc_id`` within reach.
+6. Regions that still hold separate groups are searched again, with the signature cut
    into other trees, until a round links nothing more.
 
 A group of *n* copies gives candidates in proportion to *n*, never all its pairs.
@@ -35,16 +36,17 @@ from windward.llm.words import hash_words, mixed, slices, window_hashes
 
 TREES, DEPTH = 16, 6
 #: How many documents after it in a tree's order each one is compared with.
-NEIGHBOURS = 3
+NEIGHBOURS = 6
 #: Shared prefix from which documents are neighbours at all, and form a region.
 REGION = 2
-#: Pairs whose signatures agree this much less than the threshold are not worth confirming:
-#: five standard deviations of an estimate from all hash functions.
-SLACK = 0.18
+#: Pairs whose sketches agree this much less than expected at the threshold are not worth
+#: confirming: four standard deviations of an estimate from all hash functions.
+SLACK = 0.13
 #: Strides through the signature that reach every value; each gives other trees.
 STRIDES = [n for n in range(1, TREES * DEPTH) if gcd(n, TREES * DEPTH) == 1]
 _SALTS = mixed(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64))
 _ODD = np.uint64(0xD6E8FEB86659FD93)
+_OF_DOC = ["doc_id", "root", "n_shingles", "sketch"]
 
 
 def shingle_sets(hashes: np.ndarray, first: np.ndarray, width: int) -> list[np.ndarray]:
@@ -68,6 +70,12 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def sketches(signed: np.ndarray) -> np.ndarray:
+    """Two bits of each hash value, four values to a byte: equal values agree, others do in one of four cases."""
+    bits = (signed & np.uint32(3)).astype(np.uint8).reshape(len(signed), -1, 4)
+    return bits @ np.array([1, 4, 16, 64], np.uint8)
+
+
 def _batches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[list, list[np.ndarray]]]:
     """Ids and shingle sets of the texts that have words."""
     for batch in slices(batches, "text", 2 << 20):
@@ -78,101 +86,94 @@ def _batches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[li
 
 
 def _signed(docs: DataFrame, width: int) -> DataFrame:
-    """Per document with words: the size of its shingle set, a 128-bit digest of it, and its signature."""
+    """Per document with words: its shingle set's size, a 128-bit digest of it, its signature and its sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _batches(batches, width):
             digests = [[int(mixed(x + np.uint64(s)).sum().astype(np.int64)) for x in sets] for s in (0, 1)]
-            signed = [row.tobytes() for row in signatures(sets).astype(">u4")]
+            signed = signatures(sets)
             values = [pa.array(c, pa.int64()) for c in (ids, [len(x) for x in sets], *digests)]
-            names = ["doc_id", "n_shingles", "digest", "more", "signature"]
-            yield pa.RecordBatch.from_arrays([*values, pa.array(signed, pa.binary())], names=names)
+            values += [pa.array([r.tobytes() for r in m], pa.binary()) for m in (signed.astype(">u4"), sketches(signed))]
+            names = ["doc_id", "n_shingles", "digest", "more", "signature", "sketch"]
+            yield pa.RecordBatch.from_arrays(values, names=names)
 
-    schema = "doc_id long, n_shingles long, digest long, more long, signature binary"
+    schema = "doc_id long, n_shingles long, digest long, more long, signature binary, sketch binary"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def _open_regions(docs: DataFrame, stride: int) -> DataFrame:
-    """Tree entries ``(tree, region, key, doc_id, root, usual)`` in regions that hold more than one ``root``.
-
-    ``usual`` tells whether the entry's key is the most frequent one of its region.
-    """
+def _open_entries(docs: DataFrame, stride: int) -> DataFrame:
+    """Tree entries ``(tree, key, doc_id, root, n_shingles, sketch)`` of the regions that hold more than one ``root``."""
     place = lambda k: 4 * (k * stride % (TREES * DEPTH)) + 1
     key = lambda tree: F.concat(*[F.substring("signature", place(tree * DEPTH + d), 4) for d in range(DEPTH)])
     keys = F.explode(F.array(*[F.struct(F.lit(t).alias("tree"), key(t).alias("key")) for t in range(TREES)]))
-    trees = docs.select("doc_id", "root", keys.alias("k")).select("doc_id", "root", "k.tree", "k.key")
-    trees = trees.withColumn("region", F.substring("key", 1, 4 * REGION))
-    counts = trees.groupBy("tree", "region", "key").agg(
-        F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")
-    )
-    regions = counts.groupBy("tree", "region").agg(
-        F.max_by("key", F.struct("n", "key")).alias("most"), F.min("low").alias("low"), F.max("high").alias("high")
-    )
-    regions = regions.where("low < high").select("tree", "region", "most")
-    rows = trees.join(regions, ["tree", "region"])
-    return rows.select("tree", "region", "key", "doc_id", "root", (F.col("key") == F.col("most")).alias("usual"))
+    trees = docs.select("doc_id", "root", "n_shingles", "sketch", keys.alias("k")).select("k.*", *_OF_DOC)
+    trees = trees.withColumn("region", F.xxhash64("tree", F.substring("key", 1, 4 * REGION)))
+    crowded = trees.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    entries = trees.join(saved(crowded.select("region"), "open-regions"), "region")
+    return saved(entries.drop("region"), "open-entries")
+
+
+def _likely(x: pa.RecordBatch, y: pa.RecordBatch, share: float) -> pa.Array:
+    """Which rows of ``x`` and ``y`` may be linked: sizes allow it and signatures do not speak against it."""
+    a, b = (np.frombuffer(b"".join(t["sketch"].to_pylist()), np.uint8).reshape(-1, TREES * DEPTH // 4) for t in (x, y))
+    differ = np.bitwise_count(((a ^ b) | (a ^ b) >> 1) & 0x55).sum(axis=1)
+    sizes = [t["n_shingles"].to_numpy() for t in (x, y)]
+    usual = share + (1 - share) / 4
+    return pa.array((np.minimum(*sizes) >= share * np.maximum(*sizes)) & (1 - differ / len(_SALTS) >= usual - SLACK))
 
 
-def _neighbours(entries: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of documents close to each other in the order ``(tree, key)`` with a common prefix."""
+def _neighbours(entries: DataFrame, share: float) -> DataFrame:
+    """Likely pairs ``(a, b)`` of documents close to each other in the order ``(tree, key)`` with a common prefix."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
-            batch = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
+            batch = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks().to_batches()[0]
             keys = np.frombuffer(b"".join(batch["key"].to_pylist()), f"S{4 * REGION}").reshape(-1, DEPTH // REGION)[:, 0]
-            tree, ids, roots = (batch[c].to_numpy() for c in ("tree", "doc_id", "root"))
-            pairs = []
+            tree, roots = batch["tree"].to_numpy(), batch["root"].to_numpy()
             for step in range(1, NEIGHBOURS + 1):
-                same = (keys[:-step] == keys[step:]) & (tree[:-step] == tree[step:]) & (roots[:-step] != roots[step:])
-                pairs.append(np.stack([ids[:-step][same], ids[step:][same]]))
-            a, b = np.concatenate(pairs, axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
-            last = batch.slice(max(len(ids) - NEIGHBOURS, 0)).to_batches()[0]
+                apart = (keys[:-step] == keys[step:]) & (tree[:-step] == tree[step:]) & (roots[:-step] != roots[step:])
+                at = np.flatnonzero(apart)
+                x, y = batch.take(pa.array(at)), batch.take(pa.array(at + step))
+                linked = _likely(x, y, share)
+                yield pa.RecordBatch.from_arrays([t["doc_id"].filter(linked) for t in (x, y)], names=["a", "b"])
+            last = batch.slice(max(len(keys) - NEIGHBOURS, 0))
 
-    ordered = entries.select("tree", "key", "doc_id", "root").orderBy("tree", "key")
-    return ordered.mapInArrow(run, "a long, b long")
+    pairs = entries.orderBy("tree", "key").mapInArrow(run, "a long, b long")
+    return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
 
 
-def _with_typical(entries: DataFrame) -> DataFrame:
-    """Pairs of each document with its region's typical one.
+def _with_typical(entries: DataFrame, share: float) -> DataFrame:
+    """Likely pairs of each document ``a`` with its region's typical one, ``b``.
 
     That is the one whose whole signature agrees best with what is usual: it has the
     most frequent key of its region in the largest number of trees.  An original does
     so in all of them, its copies only where none of their changes shows.
     """
-    agreement = entries.groupBy("doc_id").agg(F.sum(F.col("usual").cast("int")).alias("agreement"))
-    best = F.struct("agreement", -F.col("doc_id"))
-    typical = entries.where("usual").join(agreement, "doc_id").groupBy("tree", "region").agg(
-        F.max_by(F.struct("doc_id", "root"), best).alias("typical")
-    )
-    pairs = entries.select("tree", "region", "doc_id", "root").join(typical, ["tree", "region"])
-    return pairs.where("root <> typical.root").select(F.col("doc_id").alias("a"), F.col("typical.doc_id").alias("b"))
-
-
-def _agreeing(pairs: DataFrame, signed: DataFrame, share: float) -> DataFrame:
-    """Pairs whose sizes allow the similarity and whose signatures do not speak against it."""
-    of = lambda side: signed.select(F.col("doc_id").alias(side), F.struct("n_shingles", "signature").alias(f"of_{side}"))
-    both = pairs.join(of("a"), "a").join(of("b"), "b")
-    small, large = (f("of_a.n_shingles", "of_b.n_shingles") for f in (F.least, F.greatest))
+    region = ["tree", "region"]
+    entries = entries.withColumn("region", F.substring("key", 1, 4 * REGION))
+    counts = entries.groupBy(*region, "key").agg(F.count("*").alias("n"))
+    usual = saved(counts.groupBy(*region).agg(F.max_by("key", F.struct("n", "key")).alias("key")), "usual-keys")
+    agreeing = entries.join(usual, [*region, "key"]).groupBy(*_OF_DOC).agg(F.collect_list(F.struct(*region)).alias("at"))
+    best = F.max_by(F.struct(*_OF_DOC), F.struct("n", -F.col("doc_id")))
+    agreeing = agreeing.select(F.size("at").alias("n"), *_OF_DOC, F.explode("at").alias("at")).select("*", "at.*")
+    typical = saved(agreeing.groupBy(*region).agg(best.alias("y")), "typical-documents")
+    pairs = entries.select(*region, F.struct(*_OF_DOC).alias("x")).join(typical, region).where("x.root <> y.root")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (
-                np.frombuffer(b"".join(batch[c].to_pylist()), np.uint32).reshape(-1, TREES * DEPTH) for c in ("x", "y")
-            )
-            yield batch.select(["a", "b"]).filter(pa.array((x == y).mean(axis=1) >= share - SLACK))
-
-    likely = both.where(small >= F.lit(share) * large)
-    return likely.select("a", "b", F.col("of_a.signature").alias("x"), F.col("of_b.signature").alias("y")).mapInArrow(
-        run, "a long, b long"
-    )
+            x, y = (pa.RecordBatch.from_struct_array(batch[side]) for side in "xy")
+            linked = _likely(x, y, share)
+            yield pa.RecordBatch.from_arrays([t["doc_id"].filter(linked) for t in (x, y)], names=["a", "b"])
+
+    return pairs.select("x", "y").mapInArrow(run, "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs whose full shingle sets have ``100 * intersection >= percent * union``."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi")
+    pairs = saved(pairs.distinct(), "near-pairs")
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _batches(batches, width):
@@ -191,9 +192,14 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
 
     sets = saved(texts.mapInArrow(build, "doc_id long, shingles binary"), "shingle-sets")
     of = lambda side, name: sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(name))
-    return pairs.join(of("a", "x"), "a").join(of("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(
-        compare, "a long, b long"
-    )
+    both = pairs.join(of("a", "x"), "a").join(of("b", "y"), "b").select("a", "b", "x", "y")
+    return saved(both.mapInArrow(compare, "a long, b long"), "near-links")
+
+
+def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Rows of documents with the ``root`` that each is linked with so far, at first itself."""
+    joined = rows.drop("root").join(roots, F.col("doc_id") == F.col("id"), "left")
+    return joined.withColumn("root", F.coalesce("root", "doc_id")).drop("id")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -208,22 +214,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     signed = saved(_signed(docs, width), "signatures")
     same = ["digest", "more", "n_shingles"]
     classes = signed.where("doc_id IS NOT NULL").groupBy(*same).agg(
-        F.min("doc_id").alias("class"), F.min_by("signature", "doc_id").alias("signature")
+        F.min("doc_id").alias("class"), F.min_by(F.struct("signature", "sketch"), "doc_id").alias("of")
     )
-    classes = saved(classes, "shingle-classes")
-    first = classes.select(F.col("class").alias("doc_id"), "n_shingles", "signature").dropDuplicates(["doc_id"])
+    classes = saved(classes.select(*same, "class", "of.*"), "shingle-classes")
     roots = docs.sparkSession.createDataFrame([], "id long, root long")
     for stride in cycle(STRIDES):
-        rooted = first.join(roots, F.col("doc_id") == F.col("id"), "left")
-        rooted = rooted.select("doc_id", "signature", F.coalesce("root", "doc_id").alias("root"))
-        entries = saved(_open_regions(rooted, stride), "open-regions")
-        pairs = _neighbours(entries).union(_with_typical(entries))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        pairs = saved(_agreeing(pairs, first, percent / 100), "near-pairs")
-        links = saved(_confirmed(pairs, docs, width, percent), "near-links")
-        if links.isEmpty():
+        entries = _open_entries(_rooted(classes.withColumnRenamed("class", "doc_id"), roots), stride)
+        pairs, links = _with_typical(entries, percent / 100), roots.selectExpr("id AS a", "root AS b")
+        if stride == 1:  # large groups first: those linked with one document need no other comparison
+            links = _confirmed(pairs, docs, width, percent)
+            hubs = links.unionByName(links.selectExpr("b AS a", "b")).groupBy(F.col("a").alias("id"))
+            entries, pairs = _rooted(entries, hubs.agg(F.min("b").alias("root"))), links.limit(0)
+        found = _confirmed(pairs.union(_neighbours(entries, percent / 100)), docs, width, percent)
+        if stride > 1 and found.isEmpty():
             break
-        roots = smallest_reachable(links.union(roots))
+        roots = smallest_reachable(links.union(found))
     grouped = classes.join(roots, F.col("class") == F.col("id"), "left").select(
         *same, F.coalesce("root", "class").alias("component_id")
     )
