@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windward.config import run_dir, table_path
+from windward.llm.best_fit import pack_best_fit
 from windward.llm.html_text import extract_text
 from windward.llm.language_model import classify_quality
 from windward.llm.line_dedup import drop_repeated_lines
@@ -45,6 +46,14 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def fewest_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Pack all documents into as few sequences of 2048 tokens as possible, whole where they fit: one row per piece."""
+    places, _ = pack_best_fit(_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return places.select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "doc_tokens"
+    )
+
+
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of all sources at weights 1, 2, 3 in turn takes from each document."""
     return mixture_report(_table(spark, root, "documents"))
