@@ -19,7 +19,7 @@ def test_no_limit_is_broken_and_little_room_is_left(limits, more):
     used = np.stack([np.bincount(placed, weights=c) for c in costs])
     alone = used[1] == 1
     assert ((used <= np.array(limits)[:, None]).all(axis=0) | alone).all()
-    fewest = max(-(-int(c.sum()) // limit) for c, limit in zip(costs, limits))
+    fewest = max(-(-int(np.minimum(c, limit).sum()) // limit) for c, limit in zip(costs, limits))
     assert fewest <= placed.max() + 1 <= more * fewest
 
 
