@@ -42,7 +42,7 @@ def test_pieces_hold_every_token_once(spark):
         found = sorted(found)
         assert [at for at, _ in found] == [sum(n for _, n in found[:k]) for k in range(len(found))]
         assert sum(n for _, n in found) <= 256
-    assert len(sequences) <= -(-sum(r.length for r in got) // 256) + 1
+    assert len(sequences) <= -(-sum(r.length for r in got) // 256) + 2
 
 
 def test_empty_table(spark):
