@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-KEY_PATTERN = r"^\d{8}_\d{6}$"
+KEY_PATTERN = r"\A\d{8}_\d{6}\z"
 
 
 def _col(c) -> Column:

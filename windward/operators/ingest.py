@@ -47,11 +47,6 @@ def fetch_manifest(race_series: DataFrame) -> DataFrame:
     return keyed.select("series_id", "file_ts", "snapshot_ts", url.alias("url"), object_name(url).alias("file_name"))
 
 
-def write_manifest(manifest: DataFrame, path: str) -> None:
-    """Store the manifest once; an existing manifest is kept as it is."""
-    manifest.write.mode("ignore").parquet(path)
-
-
 def distinct_attempts(attempts: DataFrame) -> DataFrame:
     """The attempt log with shipped-twice log lines collapsed (by attempt_id)."""
     return attempts.dropDuplicates(["attempt_id"])

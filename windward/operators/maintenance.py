@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from windward.config import INITIAL_WATERLINE
 from windward.functions.keys import series_of, snapshot_time
-from windward.operators.silver_view import is_valid
+from windward.operators.silver_view import day_of, is_valid
 from windward.operators.bronze_typing import bronze_to_silver
 from windward.schemas import HEADING_COLUMNS, MEASURE_COLUMNS, SILVER_COLUMNS
 
@@ -89,8 +89,7 @@ def quality_trend(silver: DataFrame) -> DataFrame:
     """Per series and day, the shares of NaN coordinates and of null measures."""
     nans = sum(F.isnan(c).cast("int") for c in ("latitude", "longitude"))
     nulls = sum(F.col(c).isNull().cast("int") for c in MEASURE_COLUMNS)
-    day = F.to_date(F.substring("file_ts", 1, 8), "yyyyMMdd")
-    return dedupe_silver(silver).groupBy(series_of("file_name").alias("series"), day.alias("day")).agg(
+    return dedupe_silver(silver).groupBy(series_of("file_name").alias("series"), day_of("file_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("reports"),
         (F.sum(nans) / (2 * F.count(F.lit(1)))).alias("nan_coordinates"),
         (F.sum(nulls) / (len(MEASURE_COLUMNS) * F.count(F.lit(1)))).alias("null_measures"),

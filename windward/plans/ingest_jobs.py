@@ -9,11 +9,12 @@ from windward.config import run_dir
 from windward.operators import ingest
 from windward.plans import downloads
 from windward.sources import http
-from windward.sources.tables import read_table
+from windward.sources.tables import kept_once, read_table
 
 
-def fetch_manifest(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.fetch_manifest(read_table(spark, root, "race_series"))
+def fetch_manifest(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The manifest kept at ``path`` (default: a fresh shared folder), written there if none is."""
+    return kept_once(ingest.fetch_manifest(read_table(spark, root, "race_series")), path or run_dir(spark, "manifest"))
 
 
 def read_url_list(spark: SparkSession, root: str) -> DataFrame:

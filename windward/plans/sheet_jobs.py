@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windward.functions.keys import bronze_name
+from windward.config import run_dir
 from windward.operators import sheets
-from windward.operators.bronze_typing import bronze_to_silver
-from windward.operators.waterline import newer_rows, silver_marks
+from windward.plans.staged_load import load_bronze
+from windward.sources.files import read_silver
 from windward.sources.tables import read_table, stored
 
 
@@ -39,8 +39,13 @@ def retirements(spark: SparkSession, root: str) -> DataFrame:
     return sheets.retirements(_sheets(spark, root))
 
 
-def refresh_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Decoded sheets to new silver rows, each series after its own waterline."""
-    marks = stored(silver_marks(read_table(spark, root, "silver_reports")), "waterlines")
-    newer = newer_rows(_sheets(spark, root), marks, bronze_name("file_name"))
-    return bronze_to_silver(sheets.sheets_to_bronze(newer))
+def refresh_silver(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load decoded sheets: every snapshot to bronze, and to silver those past their series' waterline.
+
+    Returns the new silver rows.  ``target`` keeps the stores (default: a fresh shared folder);
+    a stopped load is finished by calling again with the same one.
+    """
+    target = target or run_dir(spark, "sheet-load")
+    bronze = stored(sheets.sheets_to_bronze(_sheets(spark, root)), "converted-sheets")
+    load_bronze(bronze, read_table(spark, root, "silver_reports"), target)
+    return read_silver(spark, f"{target}/silver")

@@ -19,6 +19,13 @@ def _silver(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "silver_reports")
 
 
+def _published(gold: DataFrame, name: str, partition: str) -> DataFrame:
+    """Write a gold table to a fresh shared folder and read it back."""
+    path = run_dir(gold.sparkSession, name)
+    loads.write_gold(gold, path, partition)
+    return gold.sparkSession.read.schema(gold.schema).parquet(path).select(*gold.columns)
+
+
 def latest_positions(spark: SparkSession, root: str) -> DataFrame:
     return standings.latest_positions(_silver(spark, root))
 
@@ -28,7 +35,8 @@ def standings_at(spark: SparkSession, root: str, at: str | None = None) -> DataF
 
 
 def daily_standings(spark: SparkSession, root: str) -> DataFrame:
-    return standings.daily_standings(_silver(spark, root))
+    """End-of-day standings, written as a gold table by day and read back."""
+    return _published(standings.daily_standings(_silver(spark, root)), "daily-standings", "day")
 
 
 def leader_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -169,9 +177,7 @@ def race_results(spark: SparkSession, root: str) -> DataFrame:
     found = results.race_results(
         read_table(spark, root, "sheet_rows"), read_table(spark, root, "bronze_reports"), _silver(spark, root)
     )
-    path = run_dir(spark, "race-results")
-    loads.write_gold(found, path, "series")
-    return spark.read.schema(found.schema).parquet(path).select(*found.columns)
+    return _published(found, "race-results", "series")
 
 
 def eta_backtest(spark: SparkSession, root: str) -> DataFrame:

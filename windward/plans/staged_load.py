@@ -16,7 +16,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from windward.config import INITIAL_WATERLINE
 from windward.functions.keys import bronze_name, key_in_name, object_name, race_of, series_of
@@ -24,11 +23,9 @@ from windward.operators.bronze_typing import bronze_to_silver
 from windward.operators.sheets import sheet_frames, sheets_to_bronze
 from windward.operators.waterline import newer_rows, silver_marks
 from windward.sources.files import read_silver, write_bronze, write_silver
-from windward.sources.tables import read_or_empty, stored
+from windward.sources.tables import kept_once, stored
 from windward.sources.xlsx import decode_all
 
-MARKS_SCHEMA = T.StructType([T.StructField("series", T.StringType()), T.StructField("waterline", T.StringType())])
-
 
 class StagedLoad(NamedTuple):
     report: DataFrame  # one row per staged file: what became of it
@@ -36,17 +33,34 @@ class StagedLoad(NamedTuple):
     waterlines: DataFrame  # per series loaded, read back from silver
 
 
-def _starting_marks(silver: DataFrame, path: str) -> DataFrame:
-    """The waterlines at the first start of this load, kept across restarts.
+def load_bronze(bronze: DataFrame, silver: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+    """Write converted snapshots to the bronze store of ``target``, and those past their waterline to silver.
 
-    A row without a series ends the table, so a table that was begun but never
-    committed can be told from one of an empty silver.
+    ``silver`` is the history so far.  Returns the waterlines from which the load started, kept
+    across restarts, and those after it, read back from silver once it is written.
     """
-    spark = silver.sparkSession
-    if read_or_empty(spark, path, MARKS_SCHEMA).isEmpty():
-        end = spark.createDataFrame([(None, INITIAL_WATERLINE)], MARKS_SCHEMA)
-        silver_marks(silver).unionByName(end).coalesce(1).write.mode("append").parquet(path)
-    return spark.read.schema(MARKS_SCHEMA).parquet(path)
+    marks = kept_once(silver_marks(silver), f"{target}/waterlines")
+    write_bronze(bronze, f"{target}/bronze")
+    write_silver(bronze_to_silver(newer_rows(bronze, marks, F.col("file_name"))), f"{target}/silver")
+    return marks, kept_once(silver_marks(read_silver(bronze.sparkSession, f"{target}/silver")), f"{target}/new-waterlines")
+
+
+def convert_staged(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Convert the workbooks of a staging listing once: bronze rows with ``csv_path``, and what became of each file.
+
+    The second table has ``path, readable, status`` and ``n``, the number of bronze rows.
+    Each file is converted under its path, so two files of one name stay apart.
+    """
+    workbooks = listing.where(F.col("path").endswith(".xlsx")).select(F.col("path").alias("file_name"), "content")
+    decoded = stored(decode_all(workbooks), "decoded-workbooks")
+    rows = decoded.where("error IS NULL AND row_idx IS NOT NULL").withColumn("race", race_of(object_name("file_name")))
+    converted = stored(sheets_to_bronze(rows).withColumnRenamed("file_name", "csv_path"), "converted-workbooks")
+    opened = decoded.groupBy(F.col("file_name").alias("path")).agg(F.bool_and(F.col("error").isNull()).alias("readable"))
+    frames = sheet_frames(rows).select(F.col("file_name").alias("path"), "status")
+    counts = converted.groupBy("csv_path").agg(F.count(F.lit(1)).alias("n"))
+    files = listing.select("path").join(opened, "path", "left").join(frames, "path", "left")
+    files = files.join(counts, bronze_name("path") == F.col("csv_path"), "left").drop("csv_path")
+    return converted.withColumn("file_name", object_name("csv_path")), files
 
 
 def load_staged_snapshots(listing: DataFrame, silver: DataFrame, target: str) -> StagedLoad:
@@ -57,37 +71,17 @@ def load_staged_snapshots(listing: DataFrame, silver: DataFrame, target: str) ->
     (at or below the waterline, so kept in bronze only) and ``loaded``.  The last three
     leave staging once both stores are written.
     """
-    spark = listing.sparkSession
-    marks = _starting_marks(silver, f"{target}/waterlines")
-    # Each file is converted under its path: two files of one name stay apart.
-    workbooks = listing.where(F.col("path").endswith(".xlsx")).select(F.col("path").alias("file_name"), "content")
-    decoded = stored(decode_all(workbooks), "decoded-workbooks")
-    rows = decoded.where("error IS NULL AND row_idx IS NOT NULL").withColumn("race", race_of(object_name("file_name")))
-    converted = stored(sheets_to_bronze(rows).withColumnRenamed("file_name", "csv_path"), "converted-workbooks")
-    bronze = converted.withColumn("file_name", object_name("csv_path"))
-
-    write_bronze(bronze, f"{target}/bronze")
-    write_silver(bronze_to_silver(newer_rows(bronze, marks, F.col("file_name"))), f"{target}/silver")
-    after = silver_marks(read_silver(spark, f"{target}/silver"))
-    report = stored(_outcomes(listing, decoded, rows, converted, marks), "staged-load-report")
+    bronze, files = convert_staged(listing)
+    marks, after = load_bronze(bronze, silver, target)
+    report = stored(file_outcomes(files, marks), "staged-load-report")
     left = listing.join(report.where("cleared").select("path"), "path", "left_anti")
-    return StagedLoad(report, stored(left, "staging"), stored(after, "waterlines"))
+    return StagedLoad(report, stored(left, "staging"), after)
 
 
-def _outcomes(
-    listing: DataFrame, decoded: DataFrame, rows: DataFrame, converted: DataFrame, marks: DataFrame
-) -> DataFrame:
-    opened = decoded.groupBy(F.col("file_name").alias("path")).agg(F.bool_and(F.col("error").isNull()).alias("readable"))
-    frames = sheet_frames(rows).select(F.col("file_name").alias("path"), "status")
-    counts = converted.groupBy("csv_path").agg(F.count(F.lit(1)).alias("n"))
+def file_outcomes(files: DataFrame, marks: DataFrame) -> DataFrame:
+    """``path, file_ts, outcome, bronze_rows, silver_rows, cleared`` of converted files, given the waterlines before."""
     name = object_name("path")
-    files = (
-        listing.select("path", key_in_name(name, ".xlsx").alias("file_ts"), series_of(name).alias("series"))
-        .join(opened, "path", "left")
-        .join(frames, "path", "left")
-        .join(counts, bronze_name("path") == F.col("csv_path"), "left")
-        .join(marks, "series", "left")
-    )
+    files = files.withColumns({"file_ts": key_in_name(name, ".xlsx"), "series": series_of(name)}).join(marks, "series", "left")
     outcome = (
         F.when(~F.col("path").endswith(".xlsx"), "ignored")
         .when(~F.col("readable"), "unreadable")

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from windward.config import run_dir
-from windward.functions.keys import bronze_name, object_name
 from windward.operators import staging
-from windward.operators.bronze_typing import bronze_to_silver
-from windward.operators.waterline import newer_rows, silver_marks
 from windward.plans import staged_load
-from windward.sources.tables import read_table, stored
+from windward.sources.files import read_silver
+from windward.sources.tables import read_table
 from windward.sources.xlsx import decode_workbooks as decode
 
 
@@ -32,10 +30,10 @@ def staging_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staging_to_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Staged workbooks to new silver rows, each series after its own waterline."""
-    marks = stored(silver_marks(read_table(spark, root, "silver_reports")), "waterlines")
-    newer = newer_rows(_staged(spark, root), marks, bronze_name(object_name("path")))
-    return bronze_to_silver(staging.convert_workbooks(newer))
+    """The new silver rows after a whole load of staged workbooks, each series after its own waterline."""
+    target = run_dir(spark, "staged-load")
+    load_staged_snapshots(spark, root, target)
+    return read_silver(spark, f"{target}/silver")
 
 
 def load_staged_snapshots(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

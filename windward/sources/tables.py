@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -27,6 +30,24 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
+def kept_once(df: DataFrame, path: str) -> DataFrame:
+    """The table kept at ``path``; ``df`` becomes that table if none is complete there yet.
+
+    Each write goes to a folder of its own and is followed by an end mark that names it.
+    A write that stopped halfway has no mark and does not count; of several complete
+    ones the first stays the table.
+    """
+    spark, ends = df.sparkSession, f"{path}/ends"
+    schema = T.StructType([T.StructField("version", T.StringType()), T.StructField("written_at", T.TimestampType())])
+    if read_or_empty(spark, ends, schema).isEmpty():
+        version = uuid.uuid4().hex
+        df.write.parquet(f"{path}/{version}")
+        end = spark.createDataFrame([(version, datetime.now(timezone.utc))], schema)
+        end.coalesce(1).write.mode("append").parquet(ends)
+    first = read_or_empty(spark, ends, schema).orderBy("written_at", "version").first()
+    return spark.read.schema(df.schema).parquet(f"{path}/{first.version}")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to a fresh shared folder and read back.
 
