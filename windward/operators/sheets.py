@@ -129,7 +129,12 @@ def sheets_to_bronze(sheet_rows: DataFrame) -> DataFrame:
     missing rank is kept).  ``line_no`` numbers the surviving rows of a
     file from 0 in sheet order; ``file_name`` becomes the CSV name.
     """
-    body = body_rows(framed_rows(sheet_rows))
+    return framed_to_bronze(framed_rows(sheet_rows))
+
+
+def framed_to_bronze(framed: DataFrame) -> DataFrame:
+    """:func:`sheets_to_bronze` for rows whose frame is known."""
+    body = body_rows(framed)
     rank = F.get("values", 0)
     racing = body.where(rank.isNull() | ~rank.isin(NON_RACING_CODES))
     order = Window.partitionBy("file_name").orderBy("row_idx")
@@ -141,6 +146,24 @@ def sheets_to_bronze(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
+def wide_sheets_to_bronze(sheet_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Convert sheets that are too wide only because the publisher added columns on the right.
+
+    The racing table ends at the one column labelled ``DTL``; if that is the last column of
+    an ordinary sheet, what lies to its right is ignored.  Returns the bronze rows, and the
+    sheets that stay rejected as ``(file_name, labels)``.
+    """
+    framed = framed_rows(sheet_rows).where(F.col("status") == "too_wide")
+    header = F.when(F.col("row_idx") == F.col("header_row"), F.transform(F.slice("cells", 2, F.size("cells")), clean_label))
+    labels = framed.groupBy("file_name").agg(F.first(header, ignorenulls=True).alias("labels"))
+    ends = F.filter(F.transform("labels", lambda label, i: F.when(label == "DTL", i)), lambda i: i.isNotNull())
+    fits = F.coalesce(ends == F.array(F.lit(MAX_WIDTH - 1)), F.lit(False))
+    cut = framed.join(labels.where(fits), "file_name", "left_semi").withColumns(
+        {"cells": F.slice("cells", 1, MAX_WIDTH + 1), "status": F.lit("ok")}
+    )
+    return framed_to_bronze(cut), labels.where(~fits)
+
+
 def rejected_sheets(sheet_rows: DataFrame) -> DataFrame:
     """Sheets that cannot be converted, with the reason."""
     return sheet_frames(sheet_rows).where(F.col("status").isin("conflict", "too_wide")).select(

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from windward.config import run_dir
 from windward.operators import sheets
 from windward.plans.staged_load import load_bronze
+from windward.schemas import SILVER_SCHEMA
 from windward.sources.files import read_silver
-from windward.sources.tables import read_table, stored
+from windward.sources.tables import kept_once, read_table, stored
 
 
 def _sheets(spark: SparkSession, root: str) -> DataFrame:
@@ -39,6 +40,15 @@ def retirements(spark: SparkSession, root: str) -> DataFrame:
     return sheets.retirements(_sheets(spark, root))
 
 
+def load_wide_sheets(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the sheets that got columns on the right; ``target`` also keeps the list of those still ``rejected``."""
+    target = target or run_dir(spark, "wide-sheets")
+    bronze, rejected = sheets.wide_sheets_to_bronze(_sheets(spark, root))
+    load_bronze(stored(bronze, "converted-sheets"), spark.createDataFrame([], SILVER_SCHEMA), target)
+    kept_once(rejected, f"{target}/rejected")
+    return read_silver(spark, f"{target}/silver")
+
+
 def refresh_silver(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Load decoded sheets: every snapshot to bronze, and to silver those past their series' waterline.
 

@@ -10,8 +10,9 @@ from windward.operators import identity, maintenance, pace, proximity, results,
 from windward.operators.bronze_typing import bronze_to_silver
 from windward.operators.sheets import arrival_table_rows, sheets_to_bronze
 from windward.operators.staging import convert_workbooks
-from windward.plans import loads
+from windward.plans import gold, loads
 from windward.schemas import SILVER_COLUMNS, SILVER_SCHEMA
+from windward.sources.files import write_silver
 from windward.sources.tables import read_table, stored
 
 
@@ -19,11 +20,11 @@ def _silver(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "silver_reports")
 
 
-def _published(gold: DataFrame, name: str, partition: str) -> DataFrame:
+def _published(found: DataFrame, name: str, partition: str) -> DataFrame:
     """Write a gold table to a fresh shared folder and read it back."""
-    path = run_dir(gold.sparkSession, name)
-    loads.write_gold(gold, path, partition)
-    return gold.sparkSession.read.schema(gold.schema).parquet(path).select(*gold.columns)
+    path = run_dir(found.sparkSession, name)
+    loads.write_gold(found, path, partition)
+    return found.sparkSession.read.schema(found.schema).parquet(path).select(*found.columns)
 
 
 def latest_positions(spark: SparkSession, root: str) -> DataFrame:
@@ -39,6 +40,14 @@ def daily_standings(spark: SparkSession, root: str) -> DataFrame:
     return _published(standings.daily_standings(_silver(spark, root)), "daily-standings", "day")
 
 
+def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the standings of silver, merge the bronze snapshots, and say which standings that changed."""
+    silver_dir, gold_dir = run_dir(spark, "merged-silver"), run_dir(spark, "gold-standings")
+    write_silver(_silver(spark, root), silver_dir)
+    loads.write_gold(standings.daily_standings(_silver(spark, root)), gold_dir)
+    return gold.refresh_gold(read_table(spark, root, "bronze_reports"), silver_dir, gold_dir)
+
+
 def leader_changes(spark: SparkSession, root: str) -> DataFrame:
     return standings.leader_changes(_silver(spark, root))
 

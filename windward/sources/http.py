@@ -51,6 +51,7 @@ def fetch_snapshots(pending: DataFrame, fetcher: Callable = http_get, parallelis
     """Fetch every pending ``(series_id, file_ts, url, file_name)`` row once.
 
     ``parallelism`` is the number of simultaneous requests, by default one per core of the cluster.
+    A task that is retried repeats its requests; :mod:`windward.plans.paced_downloads` bounds how many.
     """
 
     def fetch(batches):
