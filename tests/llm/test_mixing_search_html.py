@@ -27,6 +27,24 @@ def test_mix_comes_near_its_targets(spark):
     assert all(mixed.count(i) == n for i, n in times.items())
 
 
+def test_mix_goes_on_past_documents_that_do_not_fit(spark):
+    rows = [(0, "w " * 5000, "a")] + [(i, "w " * 40, "a" if i <= 125 else "b") for i in range(1, 201)]
+    rows = mixture_report(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.target for r in rows} == {13_000 / 3, 26_000 / 3}
+    for target in {r.target for r in rows}:
+        assert abs(sum(r.taken for r in rows if r.target == target) - target) <= 40
+
+
+def test_large_components_are_scored_exactly(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(300, 6)).round(3) * np.where(np.arange(300) % 3, 1.0, 1e6)[:, None]
+    rows = spark.createDataFrame([(i, list(map(float, v))) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    whole = np.floor(64 * vectors).astype(np.int64)
+    for r in nearest_vectors(rows, rows.where("id % 20 = 0"), k=1).collect():
+        scores = np.where(np.arange(300) == r.query_id, -(1 << 62), whole @ whole[r.query_id])
+        assert (r.vec_id, r.score) == (scores.argmax(), scores.max())
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = [list(map(float, v)) for v in rng.normal(size=(400, 8)).round(1)]

@@ -55,8 +55,8 @@ def mixture_plan(
 
     ``sizes`` has ``source``, ``key`` (what identifies a document) and ``size``.
     Returns per source: ``source_size``, ``target``, ``epochs`` (times that every
-    document is taken) and the hash buckets taken once more: those up to
-    ``last_bucket``, and ``extra_bucket``, the one that best fills what is left.
+    document is taken) and the hash buckets taken once more: those up to ``last_bucket``,
+    and ``more_buckets``, later ones that each still fit into what is left.
     """
     filled = sizes.groupBy("source", _bucket(F.col("key"), seed).alias("bucket")).agg(F.sum("size").alias("size"))
     filled = saved(filled, "mixture-buckets")
@@ -78,13 +78,21 @@ def mixture_plan(
         F.first("epochs").alias("epochs"),
         F.coalesce(F.max(F.when(taken, F.col("bucket"))), F.lit(-1)).alias("last_bucket"),
         F.coalesce(F.min(F.when(taken, F.col("gap"))), F.first("part")).alias("left"),
-        F.collect_list(F.when(~taken, F.struct("size", "bucket"))).alias("others"),
+        F.array_sort(F.collect_list(F.when(~taken, F.struct("bucket", "size")))).alias("others"),
     )
-    miss = lambda b: F.abs(b["size"] - F.col("left"))
-    best = F.array_min(F.transform("others", lambda b: F.struct(miss(b).alias("miss"), b["bucket"].alias("bucket"))))
-    plan = cut.withColumn("best", best).select(
+    start = F.struct(F.col("left").alias("left"), F.array().cast("array<int>").alias("buckets"))
+    fill = lambda acc, b: F.when(
+        b["size"] <= acc["left"],
+        F.struct((acc["left"] - b["size"]).alias("left"), F.array_append(acc["buckets"], b["bucket"]).alias("buckets")),
+    ).otherwise(acc)
+    cut = cut.withColumn("filled", F.aggregate("others", start, fill))
+    # One bucket more may come nearer to the target than none.
+    left, buckets = F.col("filled.left"), F.col("filled.buckets")
+    beyond = F.filter("others", lambda b: (b["size"] < 2 * left) & ~F.array_contains(buckets, b["bucket"]))
+    nearest = F.array_min(F.transform(beyond, lambda b: F.struct(F.abs(b["size"] - left).alias("miss"), b["bucket"])))
+    plan = cut.withColumn("nearest", nearest).select(
         "source", "source_size", "target", "epochs", "last_bucket",
-        F.when(F.col("best.miss") < F.col("left"), F.col("best.bucket")).otherwise(-1).alias("extra_bucket"),
+        F.when(F.col("nearest").isNull(), buckets).otherwise(F.array_append(buckets, F.col("nearest.bucket"))).alias("more_buckets"),
     )
     return saved(plan, "mixture-plan")
 
@@ -92,7 +100,7 @@ def mixture_plan(
 def repetitions(docs: DataFrame, plan: DataFrame, source: str, key: str, seed: int = 17) -> DataFrame:
     """Pair each row, as struct ``doc``, with its source's plan and ``times``, how often the mix takes it."""
     bucket = _bucket(F.col(f"doc.`{key}`"), seed)
-    more = (bucket <= F.col("last_bucket")) | (bucket == F.col("extra_bucket"))
+    more = (bucket <= F.col("last_bucket")) | F.array_contains("more_buckets", bucket)
     return (
         docs.select(F.struct("*").alias("doc"))
         .join(plan, F.col(f"doc.`{source}`").eqNullSafe(F.col("source")))

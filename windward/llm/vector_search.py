@@ -25,8 +25,6 @@ from windward.llm.tables import saved
 SHARD_ROWS = 16_384
 BLOCK_ROWS = 1_024
 LEAF_ROWS = 128
-#: Scaled components are kept within this bound, so that sums stay exact in double precision.
-MOST = 1 << 20
 _NONE = -(1 << 62)
 
 _BLOCK = pa.schema([("part", pa.int64()), ("ids", pa.binary()), ("vectors", pa.binary())])
@@ -34,14 +32,27 @@ _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score",
 
 
 def scaled(vectors: pa.Array, scale: int) -> np.ndarray:
-    """``floor(scale * x)`` of each component; shorter vectors are filled up with zeros."""
+    """``floor(scale * x)`` of each component; shorter vectors are filled up with zeros.
+
+    Raises if the inner product of two such vectors might not fit in 64 bits.
+    """
     lengths = np.diff(vectors.offsets.to_numpy())
     values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     out = np.zeros((len(lengths), max(lengths.max(initial=0), 1)))
-    out[np.arange(out.shape[1]) < lengths[:, None]] = np.clip(np.floor(values * scale), -MOST, MOST)
+    out[np.arange(out.shape[1]) < lengths[:, None]] = np.floor(values * scale)
+    most = np.sqrt(2.0**62 / out.shape[1])
+    if np.abs(out).max(initial=0) > most:
+        raise ValueError(f"a component is beyond {most / scale:.0f}, so scores may not fit in 64 bits")
     return out
 
 
+def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Exact inner products of rows of whole numbers: in doubles where these are exact, else in integers."""
+    if np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * a.shape[1] < 2.0**53:
+        return (a @ b.T).astype(np.int64)
+    return a.astype(np.int64) @ b.T.astype(np.int64)
+
+
 def leaf_order(vectors: np.ndarray) -> np.ndarray:
     """Row order that puts each KD-tree leaf's rows together, ``LEAF_ROWS`` to a leaf but for the last."""
     order, waiting = np.arange(len(vectors)), [(0, len(vectors))]
@@ -68,6 +79,7 @@ def search_shard(
     starts = np.arange(0, len(ids), LEAF_ROWS)
     low, high = np.minimum.reduceat(vectors, starts), np.maximum.reduceat(vectors, starts)
     bounds = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
+    bounds += np.abs(queries) @ np.maximum(np.abs(low), np.abs(high)).T * 1e-12  # more than rounding can take away
     order = np.argsort(-bounds, axis=1, kind="stable")
     best_scores, best_ids = np.full((len(queries), k), _NONE), np.full((len(queries), k), _NONE)
     active = np.arange(len(queries))
@@ -78,7 +90,7 @@ def search_shard(
         active, leaf = active[going], leaf[going]
         for at in np.unique(leaf):
             rows, inside = active[leaf == at], slice(starts[at], starts[at] + LEAF_ROWS)
-            scores = (queries[rows] @ vectors[inside].T).astype(np.int64)
+            scores = products(queries[rows], vectors[inside])
             names = np.broadcast_to(ids[inside], scores.shape)
             scores = np.where((names == query_ids[rows, None]) | (scores < least[rows, None]), _NONE, scores)
             scores, names = np.hstack([best_scores[rows], scores]), np.hstack([best_ids[rows], names])
@@ -101,7 +113,7 @@ def _blocks(vectors: DataFrame, rows_each: int, tree: bool, scale: int) -> DataF
     def build(key: tuple, table: pa.Table) -> pa.Table:
         rows, ids = scaled(table["vector"].combine_chunks(), scale), table["id"].to_numpy()
         order = leaf_order(rows) if tree else np.arange(len(ids))
-        return pa.table([[key[0].as_py()], [ids[order].tobytes()], [rows[order].astype("<i4").tobytes()]], schema=_BLOCK)
+        return pa.table([[key[0].as_py()], [ids[order].tobytes()], [rows[order].astype("<f8").tobytes()]], schema=_BLOCK)
 
     dealt = usable.withColumn("part", F.pmod(F.xxhash64("id", F.lit(tree)), F.lit(parts)))
     return dealt.groupBy("part").applyInArrow(build, "part long, ids binary, vectors binary")
@@ -114,7 +126,8 @@ def nearest_vectors(candidates: DataFrame, queries: DataFrame, k: int = 20, scal
     count as ``floor(scale * x)``, and the score is the integer inner product; ties go
     to the smaller id, and a query never finds its own id.  Rows without an id, and
     vectors that are null or hold null or non-finite components, take no part.  A
-    vector shorter than others is filled up with zeros.  Candidates that repeat an id
+    vector shorter than others is filled up with zeros.  Large components count in full; it is
+    an error if they are so large that a score may not fit in 64 bits.  Candidates that repeat an id
     count each.  An empty side gives an empty result.
     """
     shards = saved(_blocks(candidates, SHARD_ROWS, True, scale), "vector-shards")
@@ -124,8 +137,8 @@ def nearest_vectors(candidates: DataFrame, queries: DataFrame, k: int = 20, scal
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pair in (b.slice(i, 1).to_pylist()[0] for b in batches for i in range(b.num_rows)):
             ids, asked = np.frombuffer(pair["ids"], np.int64), np.frombuffer(pair["asked"], np.int64)
-            rows = np.frombuffer(pair["vectors"], "<i4").reshape(len(ids), -1).astype(np.float64)
-            wanted = np.frombuffer(pair["asked_vectors"], "<i4").reshape(len(asked), -1).astype(np.float64)
+            rows = np.frombuffer(pair["vectors"], "<f8").reshape(len(ids), -1)
+            wanted = np.frombuffer(pair["asked_vectors"], "<f8").reshape(len(asked), -1)
             width = min(rows.shape[1], wanted.shape[1])  # beyond it, one side is zero
             known = dict(zip(pair["known"] or (), pair["least"] or ()))
             least = np.array([known.get(q, _NONE + 1) for q in asked.tolist()], np.int64)
