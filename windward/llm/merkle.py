@@ -15,7 +15,6 @@ proof of its parent, adds its own siblings in front, and hands that to its child
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from hashlib import sha256
 from heapq import heappop, heappush
 

@@ -209,7 +209,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     in lower case) overlap by ``percent`` of their union.  A text with fewer words is
     one shingle.  Null and empty texts have none and are linked with nothing; neither
     is a row without ``doc_id``, whose ``component_id`` is null and which is kept.
-    Rows that share a ``doc_id`` stay or go together.
+    Rows that share a ``doc_id`` stay or go together.  Texts of any length count whole,
+    other columns are ignored, and an empty table gives an empty result.
     """
     signed = saved(_signed(docs, width), "signatures")
     same = ["digest", "more", "n_shingles"]
