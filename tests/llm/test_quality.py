@@ -1,8 +1,11 @@
+import math
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from windward.llm.language_model import SYMBOLS, classify_quality, kneser_ney
+from windward.llm.language_model import ORDER, KneserNey, classify_quality, common_ngrams, ngram_counts, score_texts
 from windward.llm.quality_rules import judge_quality
 
 from .corpora import corpus, frame, text
@@ -43,9 +46,54 @@ def test_without_trusted_text_everything_is_kept(spark):
     assert got.where("kept").count() == len(corpus())
 
 
-def test_probabilities_sum_to_one():
-    import numpy as np
+def _plain_kneser_ney(texts):
+    """Probability of the last byte of any n-gram, by the textbook's recursion over dictionaries."""
+    levels = {ORDER: Counter()}
+    for t in texts:
+        data = b" " * (ORDER - 1) + t.encode()
+        levels[ORDER].update(data[i : i + ORDER] for i in range(len(data) - ORDER + 1))
+    for size in range(ORDER - 1, 0, -1):
+        levels[size] = Counter(gram[1:] for gram in levels[size + 1])
+    off, total, freed = {}, Counter(), Counter()
+    for size, grams in levels.items():
+        n = Counter(grams.values())
+        y = n[1] / max(n[1] + 2 * n[2], 1)
+        off[size] = [min(max(k - (k + 1) * y * n[k + 1] / max(n[k], 1), 0.1), k - 0.1) for k in (1, 2, 3)]
+        for gram, seen in grams.items():
+            total[gram[:-1]] += seen
+            freed[gram[:-1]] += off[size][min(seen, 3) - 1]
 
-    counts = np.zeros((SYMBOLS, SYMBOLS, SYMBOLS), int)
-    counts[1, 2, [3, 4, 5]] = 1, 2, 9
-    assert np.allclose(np.exp(kneser_ney(counts)).sum(axis=-1), 1)
+    def chance(gram):
+        if not gram:
+            return 1 / 256
+        if not total[gram[:-1]]:
+            return chance(gram[1:])
+        seen = levels[len(gram)][gram]
+        own = seen - off[len(gram)][min(seen, 3) - 1] if seen else 0
+        return (own + freed[gram[:-1]] * chance(gram[1:])) / total[gram[:-1]]
+
+    return chance
+
+
+def test_scores_equal_a_plain_model(spark):
+    rng = random.Random(6)
+    trusted = [text(rng, 60) for _ in range(20)] + ["Été naïf", "", "x"]
+    others = [text(rng, 30).upper(), "новый текст", "\U0001f600", "a", "", None, trusted[0], "abc " * 3000]
+    chance = _plain_kneser_ney(trusted)
+    assert sum(chance(b"ab c" + bytes([b])) for b in range(256)) == pytest.approx(1)
+    counts = ngram_counts(frame(spark, list(enumerate(trusted)))).persist()
+    model = KneserNey(counts)
+    for most in (1 << 20, 100, 0):  # the split between common and rare n-grams changes nothing
+        scores = score_texts(frame(spark, list(enumerate(others))), model, common_ngrams(counts, model, most))
+        got = {r.doc_id: r for r in scores.collect()}
+        for i, t in enumerate(others):
+            data = b" " * (ORDER - 1) + (t or "").encode()
+            want = -sum(math.log(chance(data[j : j + ORDER])) for j in range(len(data) - ORDER + 1))
+            assert got[i].n_bytes == len(data) - ORDER + 1
+            assert got[i].surprise == pytest.approx(want, rel=1e-5)
+
+
+def test_empty_table_and_repeated_rows(spark):
+    docs = frame(spark, [(1, "a b c"), (1, "a b c"), (1, "other"), (None, "a b"), (None, None)] + corpus()[10:20])
+    assert classify_quality(docs.limit(0), docs).count() == 0
+    assert classify_quality(docs, docs).count() == 15
