@@ -199,7 +199,7 @@ def score_texts(docs: DataFrame, model: KneserNey, common: tuple[np.ndarray, np.
     return saved(scores.join(rare, same, "left").select("doc_id", "text_key", "lang", "n_bytes", total), "surprise")
 
 
-def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999, slack: float = 1.2) -> DataFrame:
+def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999, slack: float = 1.1) -> DataFrame:
     """Every row of ``docs`` as struct ``doc``, with ``perplexity``, its language's ``limit`` and ``kept``.
 
     ``trusted`` holds the ``doc_id`` of trusted documents.  A quarter of them is held out
