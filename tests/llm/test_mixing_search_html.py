@@ -1,4 +1,7 @@
+import time
+
 import numpy as np
+import pytest
 
 from windward.llm.html_text import extract_text, visible_text
 from windward.llm.mixing import mix_documents, mixture_report, source_targets
@@ -85,3 +88,26 @@ def test_visible_text():
 def test_pages_keep_their_columns(spark):
     pages = spark.createDataFrame([(1, "<p>a", "t"), (2, None, None)], "page_id long, html string, text string")
     assert sorted(map(tuple, extract_text(pages).collect())) == [(1, "a"), (2, None)]
+
+
+@pytest.mark.parametrize(
+    ("html", "want"),
+    [
+        ("<p>a <svg><title>t</title><desc>d</desc><text>label</text></svg> <math><mi>x</mi></math>", "a label x"),
+        ('<div style="visibility:hidden">no <b style="visibility: visible">yes</b> no</div>', "yes"),
+        ('<div style="display:none">no <b style="visibility:visible">no</b></div>yes', "yes"),
+        ("<dialog>closed</dialog><dialog open>open</dialog>", "open"),
+        ("<table><tr><td colspan=2>ab<td>c<tr><td>d<td>e<td>f</table>", "ab     c\nd   e  f"),
+        ('<p class="x>one</p><p>two</p>', "one\n\ntwo"),
+        ("", ""),
+    ],
+)
+def test_what_browsers_show(html, want):
+    assert visible_text(html) == want
+
+
+def test_time_grows_with_the_length_of_a_page():
+    start = time.monotonic()
+    for unclosed in ("<span>x</b>", "<div><span></p>x", "<b><table><i></b>x"):
+        assert visible_text("<b>" + unclosed * 100_000).count("x") == 100_000
+    assert time.monotonic() - start < 60

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect
 from collections.abc import Iterator
 from html import unescape
 
@@ -22,7 +23,10 @@ from windward.llm.words import slices
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
 )
-_HIDDEN_STYLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.IGNORECASE)
+#: A tag with a quote that never closes ends at the next sign.
+_LOOSE_TAG = re.compile(r"<(/?)([A-Za-z][^\s/>]*)([^>]*)>")
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"([^\s=\"'/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"']+))?")
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 
@@ -30,7 +34,7 @@ _SPACES = re.compile(r"[ \t\n\r\f]+")
 _RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
 #: Elements that never show their content.
 _UNSEEN = {"head", "script", "style", "template", "noscript", "title", "iframe", "noembed", "noframes", "datalist",
-           "object", "audio", "video", "canvas", "svg", "math"}
+           "object", "audio", "video", "canvas", "desc", "metadata", "defs", "symbol", "annotation", "annotation-xml"}
 #: Elements without content or end tag.
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements set apart by a blank line, and those that only start a new line.
@@ -69,16 +73,34 @@ def _width(text: str) -> int:
     return sum(0 if unicodedata.combining(c) else 2 if unicodedata.east_asian_width(c) in "WF" else 1 for c in text)
 
 
-def _seen(name: str, attributes: str) -> bool:
+def _shown(name: str, attributes: str, visible: bool) -> tuple[bool, bool]:
+    """Whether an element takes part in the layout, and whether its own text is visible; that is inherited."""
     if name in _UNSEEN:
-        return False
+        return False, False
+    shown = name != "dialog"  # a dialog shows once it is open
     if not attributes or attributes == "/":
-        return True
+        return shown, visible
     for key, value in _ATTRIBUTE.findall(attributes):
         key = key.lower()
-        if key == "hidden" or (key == "style" and _HIDDEN_STYLE.search(unescape(value))):
-            return False
-    return True
+        if key == "hidden":
+            return False, False
+        if key == "open":
+            shown = True
+        elif key == "style":
+            style = unescape(value)
+            if _NO_DISPLAY.search(style):
+                return False, False
+            if found := _VISIBILITY.search(style):
+                visible = found[1].lower() == "visible"
+    return shown, visible
+
+
+def _columns(attributes: str) -> int:
+    """Table columns that a cell spans; browsers allow 1000."""
+    for key, value in _ATTRIBUTE.findall(attributes) if attributes else ():
+        if key.lower() == "colspan" and (digits := value.strip("\"' ")).isdecimal():
+            return min(max(int(digits[:9]), 1), 1000)
+    return 1
 
 
 class _Flow:
@@ -121,30 +143,32 @@ class _Page:
     """Builds one page's text from its tags in order."""
 
     def __init__(self):
-        self.open: list[tuple[str, bool]] = []  # name, and whether it shows
+        self.open: list[tuple[str, bool, bool]] = []  # name, whether it is laid out, whether its text is visible
+        self.places: dict[str, list[int]] = {}  # where in ``open`` the elements of each name are
         self.flows = [_Flow()]
         self.lists: list[int | None] = []  # next number, or None for bullets
-        self.tables: list[list[list[str]]] = []
+        self.tables: list[list[list[tuple[int, str]]]] = []  # rows of cells: columns and text
+        self.spans: list[int] = []  # columns of the open cells
         self.kept = 0
 
-    @property
-    def seen(self) -> bool:
-        return not self.open or self.open[-1][1]
-
     def start(self, name: str, attributes: str) -> None:
         if name in _CLOSES:
             closes, within = _CLOSES[name]
             self._close_until(closes, within, every=name[0] == "t" and name not in ("td", "th"))
         elif name in _BLOCKS:
             self._close_until({"p"}, {"td", "th", "li", "div", "table", "button"}, every=False)
-        flow, seen = self.flows[-1], self.seen and _seen(name, attributes)
+        _, seen, visible = self.open[-1] if self.open else ("", True, True)
+        flow = self.flows[-1]
+        if seen:
+            seen, visible = _shown(name, attributes, visible)
         if name in _VOID:
-            if seen and name == "br":
+            if seen and visible and name == "br":
                 flow.line(kept=bool(self.kept) or not "".join(flow.words).strip())
             elif seen and name in _BLOCKS:
                 flow.line()
             return
-        self.open.append((name, seen))
+        self.places.setdefault(name, []).append(len(self.open))
+        self.open.append((name, seen, visible))
         if not seen:
             return
         if name in _BLOCKS:
@@ -167,25 +191,27 @@ class _Page:
             if not self.tables[-1]:
                 self.tables[-1].append([])
             self.flows.append(_Flow())
+            self.spans.append(_columns(attributes))
 
     def end(self, name: str) -> None:
-        if name == "p" and not any(n == "p" for n, _ in self.open):
+        if name == "p" and not self.places.get("p"):
             self.start("p", "")
         within = {"table"} if name not in ("table", "body", "html") else set()
         self._close_until({name}, within, every=False)
 
     def _close_until(self, names: set[str], within: set[str], every: bool) -> None:
         """Close the nearest open element of ``names`` (the outermost, if ``every``) and all inside it."""
-        found = None
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] in names:
-                found = at
-                if not every:
-                    break
-            elif self.open[at][0] in within:
-                break
-        while found is not None and len(self.open) > found:
-            self._close(*self.open.pop())
+        beyond = max((self.places[n][-1] for n in within if self.places.get(n)), default=-1)
+        found = [at for n in names if (at := self.places.get(n)) and at[-1] > beyond]
+        if found:
+            first = min(at[bisect(at, beyond)] for at in found) if every else max(at[-1] for at in found)
+            while len(self.open) > first:
+                self._close_last()
+
+    def _close_last(self) -> None:
+        name, seen, _ = self.open.pop()
+        self.places[name].pop()
+        self._close(name, seen)
 
     def _close(self, name: str, seen: bool) -> None:
         if not seen:
@@ -195,7 +221,7 @@ class _Page:
             flow.line()
             self.flows.pop()
             if self.tables:
-                self.tables[-1][-1].append("\n".join(flow.lines))
+                self.tables[-1][-1].append((self.spans.pop(), "\n".join(flow.lines)))
             return
         if name in _BLOCKS:
             flow.line(kept=bool(self.kept and "".join(flow.words)))
@@ -212,29 +238,41 @@ class _Page:
             flow.gap = True
 
     def text(self, text: str) -> None:
-        if text and self.seen:
+        if text and (not self.open or self.open[-1][1] and self.open[-1][2]):
             self.flows[-1].text(unescape(text) if "&" in text else text, bool(self.kept))
 
     def finish(self) -> str:
         while self.open:
-            self._close(*self.open.pop())
+            self._close_last()
         self.flows[0].line()
         return "\n".join(line.rstrip(" ") for line in self.flows[0].lines).strip("\n")
 
 
-def _aligned(rows: list[list[str]]) -> list[str]:
-    """Table rows as lines whose cells start in the same columns; a cell may span lines."""
-    cells = [[cell.split("\n") for cell in row] for row in rows if any(row)]
-    widths: list[int] = []
-    for row in cells:
-        for at, cell in enumerate(row):
-            widths += [0] * (at + 1 - len(widths))
-            widths[at] = max(widths[at], *map(_width, cell))
+def _aligned(rows: list[list[tuple[int, str]]]) -> list[str]:
+    """Table rows as lines whose cells start in the same columns; a cell may span lines and columns."""
+    cells, widths = [], {}
+    for row in rows:
+        if not any(text for _, text in row):
+            continue
+        column, placed = 0, []
+        for span, text in row:
+            placed.append((column, text.split("\n")))
+            widths[column] = max(widths.get(column, 0), *map(_width, placed[-1][1]))
+            column += span
+        cells.append(placed)
+    starts, end = {}, 0
+    for column in sorted(widths):
+        starts[column] = end
+        end += widths[column] + 2
     lines = []
     for row in cells:
-        for k in range(max(map(len, row))):
-            parts = [cell[k] if k < len(cell) else "" for cell in row]
-            lines.append("  ".join(p + " " * (w - _width(p)) for p, w in zip(parts, widths)).rstrip(" "))
+        for k in range(max(len(cell) for _, cell in row)):
+            parts, end = [], 0
+            for column, cell in row:
+                if k < len(cell) and cell[k]:
+                    parts += [" " * (starts[column] - end), cell[k]]
+                    end = starts[column] + _width(cell[k])
+            lines.append("".join(parts).rstrip(" "))
     return lines
 
 
@@ -244,7 +282,7 @@ def visible_text(html: str | None) -> str | None:
         return None
     page, at, sign = _Page(), 0, html.find("<")
     while sign >= 0:
-        found = _MARKUP.match(html, sign)
+        found = _MARKUP.match(html, sign) or _LOOSE_TAG.match(html, sign)
         if not found:  # a lone sign is text
             sign = html.find("<", sign + 1)
             continue
@@ -268,8 +306,10 @@ def visible_text(html: str | None) -> str | None:
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add ``text``, the visible text of column ``html``, to every page.
 
-    Rows are independent: nothing is shuffled, and repeated rows give repeated
-    results.  A column already called ``text`` is replaced.
+    Rows are independent: nothing is shuffled, repeated rows give repeated results, and
+    an empty table gives an empty one.  A null page has a null text, an empty page an
+    empty text, and very long pages are read whole, in time that grows with their length.
+    A column already called ``text`` is replaced.
     """
     others = [c for c in pages.columns if c.lower() not in (html.lower(), "text")]
     rows = pages.select(*[f"`{c}`" for c in others], f"`{html}`")
