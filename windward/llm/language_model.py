@@ -162,15 +162,22 @@ def score_texts(docs: DataFrame, model: KneserNey, common: tuple[np.ndarray, np.
         codes, values = shared.value
         keys, table = np.full(1 << _SLOT_BITS, -1, np.int64), np.zeros(1 << _SLOT_BITS, np.float32)
         slots = _slots(codes)
-        keys[slots] = codes  # of two in one slot, the more frequent one stays
+        keys[slots] = codes  # of two in one slot, the more frequent one stays; the other is searched for
         held = keys[slots] == codes
         table[slots[held]] = values[held]
+        order = np.flatnonzero(~held)[np.argsort(codes[~held])]
+        spare, spare_values = np.append(codes[order], np.iinfo(np.int64).max), np.append(values[order], np.float32(0))
         for batch in slices(batches, "text"):
             found, first = ngram_codes(batch.column("text"))
             slots = _slots(found)
             known = keys[slots] == found
-            total = np.concatenate([[0.0], np.cumsum(np.where(known, table[slots], 0), dtype=np.float64)])
+            each = np.where(known, table[slots], np.float32(0))
             others = np.flatnonzero(~known)
+            at = np.searchsorted(spare, found[others])
+            held = spare[at] == found[others]
+            each[others[held]] = spare_values[at[held]]
+            others = others[~held]
+            total = np.concatenate([[0.0], np.cumsum(each, dtype=np.float64)])
             row = np.searchsorted(first, others, "right") - 1
             missed, times = np.unique(row << (8 * ORDER) | found[others], return_counts=True)
             ends = pa.array(np.searchsorted(missed >> (8 * ORDER), np.arange(batch.num_rows + 1)).astype(np.int32))
