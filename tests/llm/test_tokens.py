@@ -5,7 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from windward.config import run_dir
-from windward.llm.packing import SequenceFiller, pack_documents, piece_lengths
+from windward.llm.packing import SequenceFiller, pack_documents
 from windward.llm.token_files import pack_block, read_tokens, unpack_block, write_tokens
 from windward.llm.tokens import TextEncoder
 
@@ -62,10 +62,34 @@ def test_packing(spark, path):
         assert end <= 256 and end & (end - 1) == 0
 
 
-def test_piece_lengths():
-    assert piece_lengths(2048 * 2 + 5, 2048) == [2048, 2048, 4, 1]
-    filler = SequenceFiller(8, 0)
-    for n in (3, 3, 3, 7, 8):
-        filler.add(n, bytes(4 * n))
+def packed(lengths, capacity):
+    """Sequences of (document, start, length), with the tokens of each document numbered."""
+    filler = SequenceFiller(capacity, 0)
+    for doc_id, n in enumerate(lengths):
+        filler.add(doc_id, np.arange(n, dtype="<u4").tobytes())
     filler.finish()
-    assert filler.take().num_rows == 10
+    sequences, rows = {}, filler.take().to_pylist()
+    for row in rows:
+        assert (np.frombuffer(row["ids"], "<u4") == np.arange(row["start"], row["start"] + row["length"])).all()
+        sequences.setdefault(row["sequence_id"], []).append((row["doc_id"], row["start"], row["length"]))
+    return list(sequences.values())
+
+
+def test_bins_hold_a_fixed_number_of_whole_documents():
+    # Class 2 of capacity 12 holds lengths 5 and 6; the third document fills the space and its rest is classed anew.
+    assert packed([5, 5, 6, 30], 12) == [
+        [(0, 0, 5), (1, 0, 5), (2, 0, 2)], [(3, 0, 12)], [(3, 12, 12)], [(3, 24, 6), (2, 2, 2)], [(2, 4, 2)]
+    ]
+
+
+def test_sequences_have_no_padding_and_few_cuts():
+    lengths = np.random.default_rng(3).integers(1, 5000, 2000).tolist() + [1] * 3000 + [2048, 4096]
+    sequences = packed(lengths, 2048)
+    sizes = [sum(p[2] for p in s) for s in sequences]
+    assert sum(sizes) == sum(lengths) and all(n & (n - 1) == 0 and n <= 2048 for n in sizes)
+    assert sum(n < 2048 for n in sizes) <= 11
+    assert sum(map(len, sequences)) <= len(lengths) + len(sequences)
+
+
+def test_packing_an_empty_table(spark, path):
+    assert pack_documents(frame(spark, []).limit(0), path).count() == 0

@@ -1,17 +1,20 @@
 """Pack documents into training sequences by harmonic classes.
 
-A sequence holds 2048 tokens, or another power of two.  A document is cut into
-full sequences and then into pieces whose lengths are that capacity divided by 2,
-4, 8 and so on, largest first.  All pieces of a class have the same length, so a
-bin of class *j* is full after exactly *j* pieces and needs no padding.  Every
-task fills bins of its own; at its end, the open bins' pieces are joined into
-sequences whose lengths are powers of two.  No rows move between tasks.
+A sequence holds 2048 tokens.  What a document has beyond full sequences belongs to
+class *k* if *k* such lengths fit into a sequence, but not one more.  A bin of class
+*k* takes *k* documents whole.  The space left is then shorter than any document of
+the class, so the start of the next one fills it, and the rest of that document is
+classed anew.  Thus no bin needs padding, and each causes at most one cut.
+
+Every task fills bins of its own, and no rows move between tasks.  At its end, the open
+bins' pieces are joined into sequences whose lengths are powers of two.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -27,10 +30,21 @@ _ARROW = pa.schema(
 )
 
 
-def piece_lengths(tokens: int, capacity: int) -> list[int]:
-    """Cut a document's length into full sequences and descending powers of two."""
-    rest = tokens % capacity
-    return [capacity] * (tokens // capacity) + [1 << b for b in reversed(range(capacity.bit_length())) if rest >> b & 1]
+class Piece(NamedTuple):
+    """Tokens of one document from ``start`` on; ``doc_tokens`` counts all that it has."""
+
+    doc_id: int | None
+    start: int
+    doc_tokens: int
+    ids: bytes
+
+    @property
+    def length(self) -> int:
+        return len(self.ids) // 4
+
+    def cut(self, length: int) -> tuple[Piece, Piece]:
+        head, rest = self.ids[: 4 * length], self.ids[4 * length :]
+        return self._replace(ids=head), self._replace(start=self.start + length, ids=rest)
 
 
 class SequenceFiller:
@@ -38,36 +52,45 @@ class SequenceFiller:
 
     def __init__(self, capacity: int, first_id: int):
         self.capacity, self.next_id = capacity, first_id
-        self.open: dict[int, list[tuple]] = {}
+        self.open: dict[int, list[Piece]] = {}
         self.done: list[tuple] = []
 
     def add(self, doc_id: int | None, ids: bytes) -> None:
-        start, total = 0, len(ids) // 4
-        for length in piece_lengths(total, self.capacity):
-            waiting = self.open.setdefault(length, [])
-            waiting.append((doc_id, start, length, total, ids[4 * start : 4 * (start + length)]))
-            start += length
-            if len(waiting) * length == self.capacity:
-                self._close(self.open.pop(length))
+        rest = Piece(doc_id, 0, len(ids) // 4, ids)
+        while rest.length >= self.capacity:
+            full, rest = rest.cut(self.capacity)
+            self._close([full])
+        while rest.length:
+            count = self.capacity // rest.length
+            waiting = self.open.setdefault(count, [])
+            if len(waiting) < count:
+                waiting.append(rest)
+                return
+            head, rest = rest.cut(self.capacity - sum(p.length for p in waiting))
+            self._close(self.open.pop(count) + [head] * (head.length > 0))
 
     def finish(self) -> None:
         """Join what is left, longest pieces first, into sequences whose lengths are powers of two."""
-        rest = [p for length in sorted(self.open, reverse=True) for p in self.open[length]]
-        left, at = sum(p[2] for p in rest), 0
-        while at < len(rest):
-            size, begin, filled = min(self.capacity, 1 << (left.bit_length() - 1)), at, 0
-            while filled < size:
-                filled += rest[at][2]
-                at += 1
-            self._close(rest[begin:at])
-            left -= size
-        self.open = {}
-
-    def _close(self, pieces: list[tuple]) -> None:
+        rest = [p for count in sorted(self.open) for p in self.open[count]]
+        left, self.open = sum(p.length for p in rest), {}
+        rest.reverse()
+        while left:
+            space, sequence = min(self.capacity, 1 << (left.bit_length() - 1)), []
+            left -= space
+            while space:
+                piece = rest.pop()
+                if piece.length > space:
+                    piece, after = piece.cut(space)
+                    rest.append(after)
+                sequence.append(piece)
+                space -= piece.length
+            self._close(sequence)
+
+    def _close(self, pieces: list[Piece]) -> None:
         offset = 0
-        for doc_id, start, length, total, ids in pieces:
-            self.done.append((doc_id, start, length, total, self.next_id, offset, ids))
-            offset += length
+        for piece in pieces:
+            self.done.append((piece.doc_id, piece.start, piece.length, piece.doc_tokens, self.next_id, offset, piece.ids))
+            offset += piece.length
         self.next_id += 1
 
     def take(self) -> pa.RecordBatch:
@@ -82,7 +105,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     ``tokenizer`` is the path of a tokenizer file that every executor can read.
     ``end_id`` closes each document, so null and empty texts still take one token.
     Rows that repeat are packed each on its own, a null ``doc_id`` stays null, and
-    other columns are ignored.  ``sequence_id`` is unique but not gapless.
+    other columns are ignored.  Texts longer than a sequence are cut into several, and
+    an empty table gives no rows.  ``sequence_id`` is unique but not gapless.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
