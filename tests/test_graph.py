@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from windward.operators.graph import connected_components
 from windward.functions.geo import EARTH_RADIUS_NM
 from windward.operators.identity import boat_identities
-from windward.operators.proximity import proximity_groups
+from windward.operators.proximity import in_blocks, proximity_groups
 from windward.schemas import SILVER_SCHEMA
 
 
@@ -117,3 +117,13 @@ def test_dense_fleet_is_one_group(spark):
     silver = boats.select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SILVER_SCHEMA])
     sizes = proximity_groups(silver).groupBy("group_size").count().collect()
     assert {tuple(r) for r in sizes} == {(6000, 6000), (1, 1)}
+
+
+def test_cubes_look_into_few_blocks(spark):
+    cubes = spark.range(-20, 20).selectExpr("id AS cx", "id AS cy", "id AS cz")
+    assert in_blocks(cubes, "c").count() == 40
+    around = in_blocks(cubes, "c", 2)
+    assert around.groupBy("cx").count().agg(F.max("count")).first()[0] == 8
+    assert around.count() == 20 * 8 + 20  # half of the cubes lie within two of a block's edge
+    near = around.where("floor((cx + 2) / 8) = block_x AND floor((cy - 1) / 8) = block_y AND floor(cz / 8) = block_z")
+    assert near.count() == 40  # whatever the direction, the block of a nearby cube is among them
