@@ -1,8 +1,10 @@
 """Loose files of an old installation reach silver by their names and bytes alone."""
 
 import csv
+import glob
 
 from tests.sheet_builders import ordinary_sheet, xlsx_bytes
+from windward.config import shared_dir
 from windward.plans.imports import import_storage
 from windward.schemas import BRONZE_COLUMNS
 from windward.sources.files import read_bronze
@@ -44,3 +46,19 @@ def test_old_storage_is_imported(spark, tmp_path):
         (NAME.format(10) + ".XLSX", "no workbook"), (NAME.format(14) + ".xlsx", "unreadable"),
         ("notes.txt", "no workbook"), ("R-D (1).xlsx", "no key"), ("stray.csv", "no key"),
     }
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    (tmp_path / "staging").mkdir(), (tmp_path / "bronze").mkdir()
+    (tmp_path / "staging" / "notes.txt").write_bytes(b"made-up")
+    for i in range(40):
+        write_csv(tmp_path / "bronze" / f"R-D{i}_leaderboard_20251102_100000.csv", ["Ana Roux Blue"], BRONZE_COLUMNS)
+    before, name = set(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/old-files-*")), "spark.sql.files.maxPartitionBytes"
+    old = spark.conf.get(name)
+    spark.conf.set(name, "4m")  # so Spark opens one small file in each task
+    try:
+        assert import_storage(spark, *(str(tmp_path / d) for d in ("staging", "bronze", "new"))).silver.count() == 40
+    finally:
+        spark.conf.set(name, old)
+    (kept,) = set(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/old-files-*")) - before
+    assert len(glob.glob(f"{kept}/part-*")) <= 4 * spark.sparkContext.defaultParallelism

@@ -29,7 +29,8 @@ def import_storage(spark: SparkSession, workbook_dir: str, csv_dir: str, target:
     Raises if silver afterwards lacks a row of any object that has a snapshot key.
     """
     bronze, workbooks = convert_staged(stored(list_staging(spark, workbook_dir), "old-workbooks"))
-    loose = read_bronze(spark, csv_dir, flat=True)
+    # A task reads many files: Spark would open few in each, and write a file again for every task.
+    loose = read_bronze(spark, csv_dir, flat=True).coalesce(4 * spark.sparkContext.defaultParallelism)
     loose = stored(loose.select("file_name", "race", *[F.nullif(c, F.lit("")).alias(c) for c in BRONZE_COLUMNS]), "old-files")
     typed = stored(upsert_silver(bronze_to_silver(loose), bronze_to_silver(bronze)), "imported-snapshots")
     write_silver(typed, f"{target}/silver")
