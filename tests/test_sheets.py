@@ -90,3 +90,15 @@ def test_clean_cells_keeps_length(spark):
 
 def test_schema_types(spark):
     assert isinstance(SHEET_ROW_SCHEMA["cells"].dataType, T.ArrayType)
+
+
+def test_only_wide_sheets_are_framed_and_only_once(spark, monkeypatch):
+    wide = [row + ["x"] for row in ordinary_sheet(2)]
+    wide[3][20] = "DTL"
+    rows = to_rows("R-D_leaderboard_20251102_100000.xlsx", wide) + to_rows("R-D_leaderboard_20251102_140000.xlsx", ordinary_sheet(2))
+    framed, frame_rows = [], sheets.framed_rows
+    monkeypatch.setattr(sheets, "framed_rows", lambda df: framed.append(df) or frame_rows(df))
+    bronze, rejected = sheets.wide_sheets_to_bronze(spark.createDataFrame(rows, SHEET_ROW_SCHEMA))
+    assert bronze.count() == 2 and rejected.isEmpty()
+    assert [{r.file_name[-15:-13] for r in df.collect()} for df in framed] == [{"10"}]
+    assert len(bronze.inputFiles()) and all("wide-sheets" in f for f in bronze.inputFiles())

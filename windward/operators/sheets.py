@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from windward.functions.cells import clean_cell, clean_cells, clean_label, row_text
 from windward.functions.keys import bronze_name, key_in_name
 from windward.schemas import BRONZE_COLUMNS
+from windward.sources.tables import stored
 
 # Header-row markers of the racing table (French and English sheets).
 RACING_MARKERS = ["Depuis 30 minutes", "Since 30 minutes"]
@@ -152,8 +153,12 @@ def wide_sheets_to_bronze(sheet_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     The racing table ends at the one column labelled ``DTL``; if that is the last column of
     an ordinary sheet, what lies to its right is ignored.  Returns the bronze rows, and the
     sheets that stay rejected as ``(file_name, labels)``.
+
+    Only sheets with a row that is too long are framed, and only once.
     """
-    framed = framed_rows(sheet_rows).where(F.col("status") == "too_wide")
+    long = sheet_rows.where(F.size("cells") - 1 > MAX_WIDTH).select("file_name").distinct()
+    framed = framed_rows(sheet_rows.join(long, "file_name", "left_semi")).where(F.col("status") == "too_wide")
+    framed = stored(framed, "wide-sheets")
     header = F.when(F.col("row_idx") == F.col("header_row"), F.transform(F.slice("cells", 2, F.size("cells")), clean_label))
     labels = framed.groupBy("file_name").agg(F.first(header, ignorenulls=True).alias("labels"))
     ends = F.filter(F.transform("labels", lambda label, i: F.when(label == "DTL", i)), lambda i: i.isNotNull())
