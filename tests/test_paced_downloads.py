@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from windward.operators.ingest import fetch_manifest
+from windward.plans import paced_downloads
 from windward.plans.paced_downloads import download_paced, next_requests, read_turns
 
 
@@ -70,3 +71,12 @@ def test_refused_snapshots_go_to_the_end(spark, log, tmp_path):
     assert order == [(0, "10", 200), (1, "14", 503), (2, "18", 200), (3, "22", 200), (4, "14", 200)]
     work = turns.select("series_id", "file_ts", "url", "file_name", "host").distinct()
     assert next_requests(work, read_turns(spark, str(tmp_path / "t"))).isEmpty()
+
+
+def test_log_is_not_read_again_for_every_turn(spark, log, tmp_path, monkeypatch):
+    manifest, reads = manifest_of(spark, [("a.test", "20251103_180000")]), []
+    (tmp_path / "r").mkdir()
+    monkeypatch.setattr(paced_downloads, "next_requests", lambda *args: reads.append(1) or next_requests(*args))
+    turns = download_paced(manifest, log, str(tmp_path / "t"), source(str(tmp_path / "r")), wait=lambda s: None)
+    assert sorted(r.run for r in turns.collect()) == list(range(11))  # nine snapshots, two of them refused once
+    assert len(reads) == 3  # for the whole queue, for what was refused, and to see that nothing is left

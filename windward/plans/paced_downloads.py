@@ -2,7 +2,8 @@
 
 Requests go out in turns.  In a turn each host gets at most ``per_host`` requests, for the
 oldest snapshots that it has not been asked for yet, or else for those it refused longest
-ago.  All hosts are asked side by side, and a turn's attempts and workbooks are written in
+ago.  The log is read again only when a host's queue ends; until then the turns are known.
+All hosts are asked side by side, and a turn's attempts and workbooks are written in
 one commit before the next turn starts.  So a download that is stopped repeats at most
 ``per_host`` requests a host, whoever runs it again.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,19 +35,23 @@ def read_turns(spark: SparkSession, download_dir: str) -> DataFrame:
     return read_or_empty(spark, download_dir, TURN_SCHEMA).drop("content")
 
 
-def next_requests(work: DataFrame, turns: DataFrame, per_host: int = 1) -> DataFrame:
-    """The requests of the next turn, with ``refusals``, how often each was refused before.
+def next_requests(work: DataFrame, turns: DataFrame, per_host: int = 1, patience: int | None = None) -> DataFrame:
+    """All requests that are still due, with ``refusals``, how often each was refused before, and their ``turn`` from 1.
 
-    A host's queue is ordered by snapshot key, then name; what it refused goes to its end.
+    A host's queue is ordered by snapshot key, then name; what it refused goes to its end.  So
+    the turns stay right, whatever is refused, until the first host has been asked for its whole queue.
     """
     tried = turns.groupBy("file_name").agg(
         F.bool_or(F.col("http_status") == OK_STATUS).alias("landed"),
         F.count("*").alias("refusals"), F.max("run").alias("last_turn"), F.max_by("attempt_id", "run").alias("last_id"),
     )
     waiting = work.join(tried, "file_name", "left").where(~F.coalesce("landed", F.lit(False)))
+    waiting = waiting.withColumn("refusals", F.coalesce("refusals", F.lit(0)))
+    if patience is not None:
+        waiting = waiting.where(F.col("refusals") < patience)
     queue = Window.partitionBy("host").orderBy(F.asc_nulls_first("last_turn"), "last_id", "file_ts", "file_name")
-    ahead = waiting.withColumn("place", F.row_number().over(queue)).where(F.col("place") <= per_host)
-    return ahead.select("series_id", "file_ts", "url", "file_name", "host", F.coalesce("refusals", F.lit(0)).alias("refusals"))
+    turn = F.ceil(F.row_number().over(queue) / per_host).cast("int")
+    return waiting.select("series_id", "file_ts", "url", "file_name", "host", "refusals", turn.alias("turn"))
 
 
 def download_paced(
@@ -72,23 +77,29 @@ def download_paced(
     )
     work = stored(once.withColumn("host", host_of("url")), "pending-downloads")
     first_id = (log.agg(F.max("attempt_id")).first()[0] or 0) + 1
+    cores = spark.sparkContext.defaultParallelism
+    last = F.max("run"), F.max("attempt_id"), F.unix_micros(F.max("attempted_at"))
+    run, last_id, last_at = read_turns(spark, download_dir).agg(*last).first()
     while True:
         turns = read_turns(spark, download_dir)
-        done, last_id, last_at = turns.agg(
-            F.max("run"), F.max("attempt_id"), F.unix_micros(F.max("attempted_at"))
-        ).first()
-        requests = stored(next_requests(work, turns, per_host), "requests")
-        if patience is not None:
-            requests = requests.where(F.col("refusals") < patience)
-        tries = [r[0] for r in requests.select("refusals").distinct().collect()]  # at most ``patience`` numbers
-        if not tries:
+        requests = stored(next_requests(work, turns, per_host, patience), "requests")
+        steps = requests.groupBy("turn").agg(F.count_distinct("host").alias("hosts"), F.collect_set("refusals").alias("refusals"))
+        steps = steps.orderBy("turn").collect()  # a row a turn
+        if not steps:
             return turns
-        if last_at is not None:
-            wait(max(0.0, last_at / 1e6 + pause - time.time()))
-        fetched = None
-        for n in sorted(tries):
-            some = fetch_snapshots(requests.where(F.col("refusals") == n), fetcher_after(n))
-            fetched = some if fetched is None else fetched.unionByName(some)
-        new_id = F.monotonically_increasing_id() + F.lit((last_id or first_id - 1) + 1)
-        turn = fetched.withColumns({"attempt_id": new_id, "host": host_of("url"), "run": F.lit(0 if done is None else done + 1)})
-        turn.write.mode("append").partitionBy("run").parquet(download_dir)
+        for step in steps:
+            if step.hosts < steps[0].hosts:
+                break  # a queue has ended, and what it refused may be due again
+            if last_at is not None:
+                wait(max(0.0, last_at / 1e6 + pause - time.time()))
+            due, fetched = requests.where(F.col("turn") == step.turn), None
+            for n in sorted(step.refusals):
+                some = fetch_snapshots(due.where(F.col("refusals") == n), fetcher_after(n), min(cores, step.hosts * per_host))
+                fetched = some if fetched is None else fetched.unionByName(some)
+            run, written = 0 if run is None else run + 1, Observation()
+            new_id = F.monotonically_increasing_id() + F.lit((last_id or first_id - 1) + 1)
+            turn = fetched.withColumns({"attempt_id": new_id, "host": host_of("url"), "run": F.lit(run)}).observe(
+                written, F.max("attempt_id").alias("last_id"), F.unix_micros(F.max("attempted_at")).alias("last_at")
+            )
+            turn.write.mode("append").partitionBy("run").parquet(download_dir)
+            last_id, last_at = written.get["last_id"], written.get["last_at"]
